@@ -507,9 +507,14 @@ class Profile:
         self.max_features = max_features
         self.rows = table_rows(cells)
         self.n = row_counts(cells)
-        self.summary = attribute_summary(cells).persist()
-        self.shape = shape_counts(self.summary)
-        self.imputed = impute(cells, self.summary, seed).persist()
+        from metafold.session import materialize
+
+        # Checkpointed: every statistic below reads these, and a short plan keeps each
+        # adaptive re-planning step cheap.
+        self.summary = materialize(attribute_summary(cells))
+        self.n = materialize(self.n)
+        self.shape = materialize(shape_counts(self.summary))
+        self.imputed = materialize(impute(cells, self.summary, seed))
 
     def missing(self) -> DataFrame:
         return missing_stats(self.cells)
@@ -547,15 +552,14 @@ class Profile:
 
         raw_width = self.cells.select("ds", "attr").distinct().groupBy("ds").agg(
             F.count(F.lit(1)).alias("_width"))
-        j = (self.n.join(raw_width, "ds")
-             .join(self.shape.drop("nr_inst"), "ds", "left")
-             .join(self.missing(), "ds", "left")
-             .join(self.classes(), "ds", "left")
-             .join(self.outliers().drop("nr_num"), "ds", "left")
-             .join(self.moments(), "ds", "left")
-             .join(self.pairwise(), "ds", "left")
-             .join(self.sparsity(), "ds", "left")
-             .join(self.information(), "ds", "left"))
+        from metafold.session import materialize
+
+        parts = [self.shape.drop("nr_inst"), self.missing(), self.classes(),
+                 self.outliers().drop("nr_num"), self.moments(), self.pairwise(),
+                 self.sparsity(), self.information()]
+        j = materialize(self.n.join(raw_width, "ds"))
+        for part in parts:
+            j = j.join(materialize(part), "ds", "left")
         if tree is not None:
             j = j.join(tree, "ds", "left")
         ok = (F.col("_width") <= self.max_features) & (F.coalesce("nr_attr", F.lit(0.0)) > 0)

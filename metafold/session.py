@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution for skew and partition sizing,
 # UTC so that naive timestamps are not shifted, and Arrow for pandas batches.
@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "16g",
 }
 
 
@@ -45,3 +46,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh location below the shared folder for a table written by a job."""
     return f"{shared_dir(spark)}/metafold/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut a long lineage: write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where a plan would otherwise grow with every step that reuses it; a lost
+    executor then recomputes from the checkpoint, not from the start.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

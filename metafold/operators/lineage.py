@@ -14,13 +14,10 @@ from metafold.operators.catalog import KEY, distinct_datasets, settle_runs
 from metafold.schema import (FAILED_RUN_METRICS, PERFORMANCE_METRICS, RUN_METRICS,
                              SIMILARITY_FEATURES)
 
-_TABLE_TIMES = ["schema", F.col("id").alias("input_dataset"),
-                F.col("start_time").alias("_t_start"), F.col("end_time").alias("_t_end")]
-
-
 def _table_times(datasets: DataFrame) -> DataFrame:
     return distinct_datasets(datasets.select("schema", "id", "start_time", "end_time")) \
-        .select(*_TABLE_TIMES)
+        .select("schema", F.col("id").alias("input_dataset"),
+                F.col("start_time").alias("_t_start"), F.col("end_time").alias("_t_end"))
 
 
 def drop_stale_runs(runs: DataFrame, datasets: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from metafold.operators import catalog as cat
 from metafold.operators import lineage as lin
+from metafold.schema import EXPORT_FEATURES, META_FEATURES, SIMILARITY_FEATURES
 from metafold.session import new_output_path
 from metafold.sources.tables import read_table, write_export
 
@@ -174,3 +175,98 @@ def validate_catalog(spark: SparkSession, root: str) -> DataFrame:
     bad.write.parquet(new_output_path(spark, "quarantined_runs"))
     return problems
 
+
+
+# ------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# several of the jobs above return; the tests compare the jobs with it.
+
+_RUN_COLUMNS = ("schema, id, input_dataset, output_dataset, algorithm, status, start_time, "
+                "end_time, error_message, hyperparameters, accuracy, f1_score, precision, "
+                "recall, neg_log_loss, roc_auc_score, host")
+
+# One row per run key: an outcome row wins over a running snapshot; among equal
+# candidates the largest row (NULL lowest) is kept.
+SETTLED_RUNS_CTE = f"""settled AS (
+  SELECT {_RUN_COLUMNS} FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY schema, id
+      ORDER BY (status IN ('complete', 'errored')) DESC,
+        input_dataset DESC NULLS LAST, output_dataset DESC NULLS LAST,
+        algorithm DESC NULLS LAST, status DESC NULLS LAST, start_time DESC NULLS LAST,
+        end_time DESC NULLS LAST, error_message DESC NULLS LAST,
+        hyperparameters DESC NULLS LAST, accuracy DESC NULLS LAST,
+        f1_score DESC NULLS LAST, precision DESC NULLS LAST, recall DESC NULLS LAST,
+        neg_log_loss DESC NULLS LAST, roc_auc_score DESC NULLS LAST,
+        host DESC NULLS LAST) AS rn
+    FROM runs) WHERE rn = 1)"""
+
+SETTLED_RUNS_SQL = f"WITH {SETTLED_RUNS_CTE} SELECT * FROM settled"
+
+RUNS_NOT_PROVABLY_STALE_SQL = f"""WITH {SETTLED_RUNS_CTE},
+d AS (SELECT DISTINCT schema, id, start_time, end_time FROM datasets)
+SELECT r.schema, r.id, r.input_dataset, r.start_time, r.end_time FROM settled r
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.schema = r.schema AND d.id = r.input_dataset
+  AND (r.start_time < d.start_time OR r.end_time > d.end_time))"""
+
+RUNS_PROVABLY_CONTAINED_SQL = f"""WITH {SETTLED_RUNS_CTE},
+d AS (SELECT DISTINCT schema, id, start_time, end_time FROM datasets)
+SELECT r.schema, r.id, r.input_dataset, r.start_time, r.end_time FROM settled r
+WHERE EXISTS (SELECT 1 FROM d WHERE d.schema = r.schema AND d.id = r.input_dataset
+  AND d.start_time <= r.start_time AND r.end_time <= d.end_time)"""
+
+NOOP_RUNS_INVALIDATED_SQL = f"""WITH {SETTLED_RUNS_CTE}
+SELECT schema, id,
+  CASE WHEN noop THEN 'errored' ELSE status END AS status,
+  CASE WHEN noop THEN 0.0 ELSE accuracy END AS accuracy,
+  CASE WHEN noop THEN 0.0 ELSE f1_score END AS f1_score,
+  CASE WHEN noop THEN 0.0 ELSE precision END AS precision,
+  CASE WHEN noop THEN 0.0 ELSE recall END AS recall,
+  CASE WHEN noop THEN 100.0 ELSE neg_log_loss END AS neg_log_loss,
+  CASE WHEN noop THEN 0.0 ELSE roc_auc_score END AS roc_auc_score
+FROM (SELECT *, coalesce(output_dataset = input_dataset AND status <> 'errored', false) AS noop
+      FROM settled)"""
+
+UNIQUE_RUN_GROUPS_SQL = f"""WITH {SETTLED_RUNS_CTE}
+SELECT schema, algorithm, status, hyperparameters, input_dataset, output_dataset,
+  min(id) AS id, count(*) AS runs, avg(accuracy) AS accuracy, avg(f1_score) AS f1_score,
+  avg(precision) AS precision, avg(recall) AS recall, avg(neg_log_loss) AS neg_log_loss,
+  avg(roc_auc_score) AS roc_auc_score
+FROM settled
+GROUP BY schema, algorithm, status, hyperparameters, input_dataset, output_dataset"""
+
+OPEN_DATASETS_SQL = """WITH d AS (SELECT DISTINCT schema, id, status, depth FROM datasets
+                           WHERE status IN ('running', 'pending')),
+r AS (SELECT schema, max(CASE WHEN status = 'running' THEN 1 ELSE 0 END) AS has_running
+      FROM d GROUP BY schema),
+w AS (SELECT d.* FROM d JOIN r USING (schema)
+      WHERE (has_running = 1 AND status = 'running') OR (has_running = 0 AND status = 'pending'))
+SELECT schema, position, id, status, depth FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY schema ORDER BY depth, id) AS INTEGER)
+    AS position FROM w) WHERE position <= 100"""
+
+_META = ", ".join(META_FEATURES)
+
+CLAMPED_FEATURE_VALUES_SQL = f"""WITH d AS (SELECT DISTINCT schema, id, {_META} FROM datasets),
+long AS (SELECT * FROM d UNPIVOT INCLUDE NULLS (value FOR feature IN ({_META})))
+SELECT schema, id, feature,
+  CASE WHEN value = 'inf'::DOUBLE THEN 9223372036854775807.0
+       WHEN value = '-inf'::DOUBLE THEN -9223372036854775807.0 ELSE value END AS value
+FROM long"""
+
+_EXPORT_SELECT = ", ".join(
+    f"CASE WHEN nr_attr = 0 OR nr_attr IS NULL THEN NULL ELSE {c} / nr_attr END AS {c}"
+    if c in ("nr_num", "nr_cat") else (f"{c} / 100.0 AS {c}" if c in ("pct_inst_mv", "pct_attr_mv")
+                                       else c)
+    for c in EXPORT_FEATURES)
+
+EXPORTED_PROFILES_SQL = f"""SELECT schema, id, depth, {_EXPORT_SELECT}
+FROM (SELECT DISTINCT * FROM datasets WHERE status = 'complete')"""
+
+_DUP = ", ".join(SIMILARITY_FEATURES)
+
+DUPLICATE_DATASETS_SQL = f"""WITH c AS (SELECT DISTINCT schema, id, {_DUP} FROM datasets
+  WHERE status <> 'skipped' AND nr_inst IS NOT NULL AND nr_inst <> 0),
+g AS (SELECT schema, id, min(id) OVER (PARTITION BY schema, {_DUP}) AS canonical_id,
+             count(*) OVER (PARTITION BY schema, {_DUP}) AS n FROM c)
+SELECT schema, id, canonical_id FROM g WHERE n > 1"""

@@ -162,3 +162,48 @@ def profile_labelled_table(spark: SparkSession, root: str, seed: int = 42) -> Da
     """All 50 meta-features of the labelled table, with the profiling outcome."""
     p = labelled_profile(spark, root, seed)
     return p.features(tree=prof.tree_features(p, TABLE))
+
+
+# ------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the labelled table's raw statistics; the tests compare the
+# jobs above with it.
+
+# Feature columns of the labelled table as stored: numeric, then categorical.
+LABELLED_NUMERIC = ["amount", "tenure_months", "score_a", "score_b", "debt_ratio",
+                    "rare_reading", "batch_flag"]
+LABELLED_CATEGORICAL = ["region", "channel", "is_member"]
+
+
+def _missing_cell(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in LABELLED_NUMERIC else f"({c} IS NULL)"
+
+
+_ALL = LABELLED_NUMERIC + LABELLED_CATEGORICAL
+_M = len(_ALL)
+
+LABELLED_MISSING_VALUES_SQL = f"""WITH t AS (SELECT
+  {' + '.join(f'CAST({_missing_cell(c)} AS INTEGER)' for c in _ALL)} AS row_missing,
+  {', '.join(f'CAST({_missing_cell(c)} AS INTEGER) AS m_{c}' for c in _ALL)}
+  FROM labelled_rows)
+SELECT CAST(sum(row_missing) AS DOUBLE) AS nr_missing_values,
+  100.0 * sum(row_missing) / (count(*) * {_M}) AS pct_missing_values,
+  CAST(count(*) FILTER (WHERE row_missing > 0) AS DOUBLE) AS nr_inst_mv,
+  100.0 * count(*) FILTER (WHERE row_missing > 0) / count(*) AS pct_inst_mv,
+  CAST(({' + '.join(f'(max(m_{c}) > 0)::INTEGER' for c in _ALL)}) AS DOUBLE) AS nr_attr_mv,
+  100.0 * ({' + '.join(f'(max(m_{c}) > 0)::INTEGER' for c in _ALL)}) / {_M} AS pct_attr_mv
+FROM t"""
+
+LABELLED_CLASS_SHARES_SQL = """WITH c AS (SELECT Class, count(*) AS n FROM labelled_rows
+  WHERE Class IS NOT NULL GROUP BY Class),
+s AS (SELECT n * 1.0 / sum(n) OVER () AS p FROM c)
+SELECT CAST(count(*) AS DOUBLE) AS nr_class, avg(p) AS class_prob_mean,
+  stddev_pop(p) AS class_prob_std FROM s"""
+
+LABELLED_LEVEL_INDICATORS_SQL = f"""WITH wide AS (
+  SELECT row_id, {', '.join(f'CAST({c} AS VARCHAR) AS {c}' for c in LABELLED_CATEGORICAL)}
+  FROM labelled_rows),
+long AS (SELECT * FROM wide
+  UNPIVOT INCLUDE NULLS (s FOR attr IN ({', '.join(LABELLED_CATEGORICAL)}))),
+levels AS (SELECT DISTINCT attr, s AS level FROM long WHERE s IS NOT NULL)
+SELECT row_id, attr, level, CAST(coalesce(s = level, false) AS INTEGER) AS value
+FROM long JOIN levels USING (attr)"""

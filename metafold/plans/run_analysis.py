@@ -135,3 +135,23 @@ def hyperparameter_importance_report(spark: SparkSession, root: str,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the run history of the kernel SVM.
+
+def _svc_runs() -> str:
+    from metafold.plans.catalog import SETTLED_RUNS_CTE
+
+    return (f"WITH {SETTLED_RUNS_CTE}, svc AS (SELECT * FROM settled WHERE algorithm = "
+            "'libsvm_svc' AND status <> 'errored' AND accuracy IS NOT NULL)")
+
+
+SVC_RUN_HISTORY_SQL = f"""{_svc_runs()}
+SELECT schema, id, 1 - accuracy AS cost,
+  (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS time,
+  'SUCCESS' AS status, 42 AS seed FROM svc"""
+
+SVC_COST_TRAJECTORY_SQL = f"""{_svc_runs()}
+SELECT schema, id, row_number() OVER (ORDER BY accuracy, schema, id) AS wallclock_time,
+  1 - accuracy AS cost, 42 AS cpu_time, 1 AS evaluations FROM svc"""

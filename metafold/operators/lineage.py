@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from metafold.operators.catalog import KEY, distinct_datasets, settle_runs
 from metafold.schema import (FAILED_RUN_METRICS, PERFORMANCE_METRICS, RUN_METRICS,
                              SIMILARITY_FEATURES)
+from metafold.session import materialize
+
 
 def _table_times(datasets: DataFrame) -> DataFrame:
     return distinct_datasets(datasets.select("schema", "id", "start_time", "end_time")) \
@@ -60,22 +62,31 @@ def duplicate_datasets(datasets: DataFrame) -> DataFrame:
 
     Candidates are tables not skipped with a known, non-zero row count. Within an
     experiment, candidates equal on every meta-feature but the two type counts form a
-    group; grouping treats NULL as equal to NULL and NaN as equal to NaN. The group ids
-    are found by one aggregation (combined map-side, so a large group costs one row per
-    partition) and joined back null-safely.
+    group; grouping treats NULL as equal to NULL and NaN as equal to NaN. Each
+    candidate's profile is reduced to one SHA-256 key over the exact text of its values
+    (doubles print in a form that reads back to the same value; -0.0 counts as 0.0), so
+    the group ids come from one aggregation on ``(schema, key)``, combined map-side, and
+    a two-column equi-join brings them back.
     """
-    cand = distinct_datasets(datasets).filter(
+    # Rows repeated under one key are copies, so the narrow key can be taken first and
+    # the copies dropped afterwards, without aggregating the wide rows.
+    cand = distinct_datasets(datasets.select(
+        *KEY, "status", "nr_inst", profile_key(SIMILARITY_FEATURES).alias("_k"))).filter(
         (F.col("status") != "skipped") & F.col("nr_inst").isNotNull() & (F.col("nr_inst") != 0)
-    ).select(*KEY, *SIMILARITY_FEATURES)
-    group_cols = ["schema", *SIMILARITY_FEATURES]
-    groups = (cand.groupBy(*group_cols)
+    ).select(*KEY, "_k")
+    groups = (cand.groupBy("schema", "_k")
               .agg(F.min("id").alias("canonical_id"), F.count(F.lit(1)).alias("_size"))
               .filter(F.col("_size") > 1))
-    g = groups.alias("g")
-    c = cand.alias("c")
-    cond = [F.col(f"c.{x}").eqNullSafe(F.col(f"g.{x}")) for x in group_cols]
-    return c.join(g, cond, "inner").select(F.col("c.schema").alias("schema"),
-                                           F.col("c.id").alias("id"), "canonical_id")
+    return cand.join(groups, ["schema", "_k"]).select("schema", "id", "canonical_id")
+
+
+def profile_key(columns: list[str]) -> F.Column:
+    """SHA-256 of the values of ``columns``, equal exactly when every value is equal."""
+    def text(c):
+        x = F.col(c).cast("double")
+        x = F.when(x == 0, F.lit(0.0)).otherwise(x)
+        return F.coalesce(x.cast("string"), F.lit("null"))
+    return F.sha2(F.concat_ws("|", *[text(c) for c in columns]), 256)
 
 
 def merge_duplicates(datasets: DataFrame, runs: DataFrame,
@@ -179,6 +190,9 @@ def full_length_paths(datasets: DataFrame, runs: DataFrame, max_depth: int | Non
                     .select(frontier["schema"], "_D",
                             F.concat("steps", F.array("_s")).alias("steps"),
                             F.col("_to").alias("_last")))
+        # Each level is written out once: the finished paths and the next level both
+        # read it, and the number of paths can grow quickly with depth.
+        frontier = materialize(frontier)
         done.append(frontier.filter(F.size("steps") == F.col("_D")))
         frontier = frontier.filter(F.size("steps") < F.col("_D"))
     out = done[0]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from metafold.operators import catalog as cat
 from metafold.operators import lineage as lin
 from metafold.schema import EXPORT_FEATURES, META_FEATURES, SIMILARITY_FEATURES
-from metafold.session import new_output_path
+from metafold.session import materialize, new_output_path
 from metafold.sources.tables import read_table, write_export
 
 
@@ -96,8 +96,15 @@ def path_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chain_performance(datasets: DataFrame, runs: DataFrame) -> DataFrame:
-    """Performance per table, algorithm and step distance on the cleaned catalog."""
-    d, r = lin.clean_catalog(datasets, runs)
+    """Performance per table, algorithm and step distance on the cleaned catalog.
+
+    The cleaned tables are checkpointed once: every path level and the depth lookup
+    read them, and a lost executor then recomputes from them, not from the raw log.
+    """
+    # Settling takes a maximum over whole rows, which hides unused columns from the
+    # optimizer; the export needs none of the long text columns, so drop them first.
+    d, r = lin.clean_catalog(datasets, runs.select(*lin.CLEANED_RUN_COLUMNS))
+    d, r = materialize(d), materialize(r)
     return lin.path_performance(lin.full_length_paths(d, r, settled=True))
 
 

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution for skew and partition sizing,
-# UTC so that naive timestamps are not shifted, and Arrow for pandas batches.
+# UTC so that naive timestamps are not shifted, Arrow for pandas batches, and fair
+# scheduling so that concurrently submitted fits share the executors.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -15,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.scheduler.mode": "FAIR",
     "spark.driver.memory": "16g",
 }
 

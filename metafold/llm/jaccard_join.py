@@ -26,7 +26,7 @@ from metafold.llm.storage import read_rows, small_side, stored
 from metafold.llm.text_hashing import find_words, hash_runs, hash_words, mix, text_blocks
 
 #: Sets up to this size may enumerate pairs. Rounds of linking to heads before the exact join.
-MOST_SMALL, HEAD_ROUNDS = 48, 3
+MOST_SMALL, HEAD_ROUNDS = 48, 2
 
 _PAIR_SEED = np.uint64(0xD6E8FEB86659FD93)
 
@@ -87,7 +87,7 @@ def _whole_sets(words: int):
             found = list(word_sets(batch.column("text"), words))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array([r for r, _ in found], pa.int64())),
-                 pa.array([s.tobytes() for _, s in found], pa.binary())], names=["doc", "elements"])
+                 pa.array([s.view(np.int64) for _, s in found], pa.list_(pa.int64()))], names=["doc", "elements"])
 
     return run
 
@@ -98,7 +98,7 @@ def _compare(percent: int):
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = (side.values.to_numpy().view(np.uint64) for side in (x, y))
                 at = np.searchsorted(x, y)
                 common = int((x[np.minimum(at, len(x) - 1)] == y).sum())
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
@@ -127,6 +127,22 @@ def choose_boundary(sets: DataFrame, percent: int) -> int:
     return min(range(1, MOST_SMALL + 1), key=cost)
 
 
+def _can_link(n_1: str, common_1: str, n_2: str, common_2: str, percent: int):
+    """Whether two sets could be similar enough, by their sizes and their common elements.
+
+    A set cannot share more than its common elements, those that any other set has too.
+    """
+    n, most = F.col(n_1) + F.col(n_2), F.least(common_1, common_2, n_1, n_2)
+    return 100 * most >= percent * (n - most)
+
+
+def _count_common(sets: DataFrame) -> DataFrame:
+    """For each set, how many of its elements are in another of the ``sets``: doc, common."""
+    elements = sets.select("doc", F.explode("elements").alias("key"))
+    repeated = elements.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("key")
+    return elements.join(repeated.hint("shuffle_hash"), "key").groupBy("doc").agg(F.count(F.lit(1)).alias("common"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of the candidate ``pairs`` (a, b), those whose whole sets are similar enough."""
     joined = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("elements").alias("x")), "a")
@@ -142,13 +158,14 @@ def _with_groups(entries: DataFrame, links: DataFrame | None) -> DataFrame:
             .withColumn("group", F.coalesce("component", "doc")).drop("component"))
 
 
-def _head_pairs(entries: DataFrame, seed: int) -> DataFrame:
+def _head_pairs(entries: DataFrame, seed: int, percent: int) -> DataFrame:
     """Pair each set with the head it meets most often in lists where it is not yet connected."""
-    who = F.struct("group", F.xxhash64("doc", F.lit(seed)).alias("draw"), "doc", "n")
+    who = F.struct("group", F.xxhash64("doc", F.lit(seed)).alias("draw"), "doc", "n", "common")
     heads = (entries.groupBy("key").agg(F.min(who).alias("low"), F.max(who).alias("high"))
              .where("low.group <> high.group"))
     met = entries.join(heads, "key").withColumn(
-        "head", F.when(F.col("group") == F.col("low.group"), F.col("high")).otherwise(F.col("low")))
+        "head", F.when(F.col("group") == F.col("low.group"), F.col("high")).otherwise(F.col("low"))
+    ).where(_can_link("n", "common", "head.n", "head.common", percent))
     counts = met.groupBy("doc", F.col("head.doc").alias("head")).count()
     return (counts.groupBy("doc").agg(F.max_by("head", F.struct("count", "head")).alias("head"))
             .select(F.least("doc", "head").alias("a"), F.greatest("doc", "head").alias("b")).distinct())
@@ -163,8 +180,8 @@ def _open_pairs(entries: DataFrame, percent: int) -> DataFrame:
                .agg(F.max(F.struct("count", "group")).alias("top"), F.count(F.lit(1)).alias("groups"))
                .where("groups > 1").select("key", F.col("top.group").alias("main")))
     members = entries.join(largest, "key")
-    left = members.where("group <> main").select("key", *[F.col(c).alias(f"{c}_1") for c in ("doc", "group", "n", "small")])
-    close = (F.col("group_1") != F.col("group")) & (100 * F.least("n", "n_1") >= percent * F.greatest("n", "n_1"))
+    left = members.where("group <> main").select("key", *[F.col(c).alias(f"{c}_1") for c in ("doc", "group", "n", "common")])
+    close = (F.col("group_1") != F.col("group")) & _can_link("n", "common", "n_1", "common_1", percent)
     once = (F.col("group") == F.col("main")) | (F.col("doc_1") < F.col("doc"))
     return (left.join(members, "key").where(close & once)
             .groupBy(F.least("doc", "doc_1").alias("a"), F.greatest("doc", "doc_1").alias("b"))
@@ -203,12 +220,14 @@ def link_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFr
     least = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / 16)
     active = stored(met.groupBy("doc", "n").agg(F.count(F.lit(1)).alias("met"), F.max("small").alias("small"))
                     .where(F.col("small") | (F.col("met") >= least)).select("doc"), "active_sets")
-    entries = stored(met.join(small_side(active), "doc", "left_semi"), "active_entries")
     sets = stored(texts.join(small_side(active.withColumnRenamed("doc", "doc_id")), "doc_id", "left_semi")
-                  .mapInArrow(_whole_sets(words), "doc bigint, elements binary"), "active_elements")
+                  .mapInArrow(_whole_sets(words), "doc bigint, elements array<bigint>"), "active_elements")
+    common = stored(_count_common(sets), "common_elements")
+    entries = stored(met.join(small_side(common), "doc").where(100 * F.col("common") >= percent * F.col("n")),
+                     "active_entries")
     links = None
     for k in range(HEAD_ROUNDS):
-        found = stored(_similar(_head_pairs(_with_groups(entries, links), k), sets, percent), "similar_sets")
+        found = stored(_similar(_head_pairs(_with_groups(entries, links), k, percent), sets, percent), "similar_sets")
         links = found if links is None else links.union(found)
     rest = stored(_similar(_open_pairs(_with_groups(entries, links), percent), sets, percent), "similar_sets")
     groups = connected_components(links.union(rest)).withColumnRenamed("node", "first")

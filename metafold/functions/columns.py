@@ -82,3 +82,11 @@ def to_long(df: DataFrame, columns: list[str], id_cols: list[str], name: str = "
             value: str = "value") -> DataFrame:
     """Unpivot ``columns`` into ``(id_cols, name, value)`` rows."""
     return df.unpivot(id_cols, columns, name, value)
+
+
+def number_as_written(json_text: Column, key: Column, value: Column) -> Column:
+    """Text of a parsed (variant) value; a number keeps the digits it has in its flat JSON object."""
+    pattern = F.concat(F.lit('"\\Q'), key, F.lit('\\E"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'))
+    written = F.call_function("regexp_extract", json_text, pattern, F.lit(1))
+    is_number = ~F.schema_of_variant(value).isin("VOID", "BOOLEAN", "STRING") & (written != "")
+    return F.when(is_number, written).otherwise(value.cast("string"))

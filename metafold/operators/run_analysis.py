@@ -17,8 +17,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metafold.functions.columns import number_as_written
 from metafold.functions.random import uniform
 from metafold.operators.catalog import KEY, settle_runs
+from metafold.operators.search import numeric_bounds
 
 
 def algorithm_runs(runs: DataFrame, algorithm: str = "libsvm_svc") -> DataFrame:
@@ -43,12 +45,13 @@ def configuration_values(runs: DataFrame) -> DataFrame:
     ``value`` is the value's text (strings unquoted, booleans in lower case, numbers as
     written); a NULL configuration is the empty object.
     """
-    parsed = runs.select(*KEY, F.variant_get(
+    parsed = runs.select(*KEY, "hyperparameters", F.variant_get(
         F.try_parse_json(F.coalesce("hyperparameters", F.lit("{}"))), "$",
         "map<string,variant>").alias("_v"))
-    exploded = parsed.select(*KEY, F.explode("_v").alias("key", "value"))
+    exploded = parsed.select(*KEY, "hyperparameters", F.explode("_v").alias("key", "value"))
     return (exploded.filter(F.col("key").isNotNull())
-            .select(*KEY, F.col("key").alias("param"), F.col("value").cast("string").alias("value"),
+            .select(*KEY, F.col("key").alias("param"),
+                    number_as_written(F.col("hyperparameters"), F.col("key"), F.col("value")).alias("value"),
                     F.schema_of_variant("value").alias("json_type")))
 
 
@@ -100,7 +103,7 @@ def configuration_vectors(runs: DataFrame, space_rows: list) -> DataFrame:
         v = F.col("_m")[r["param"]]
         if r["kind"] in ("float", "int"):
             x = v.cast("double")
-            lo, hi = float(r["lower"]), float(r["upper"])
+            lo, hi = numeric_bounds(r["lower"], r["upper"])
             inside = (x >= lo) & (x <= hi)
             if r["log_scale"] and lo > 0:
                 scaled = (F.log(x) - F.lit(math.log(lo))) / (math.log(hi) - math.log(lo))

@@ -27,7 +27,7 @@ def settle_runs(spark: SparkSession, root: str) -> DataFrame:
     settled = cat.settle_runs(read_table(spark, root, "runs"))
     path = new_output_path(spark, "settled_runs")
     settled.write.partitionBy("schema").parquet(path)
-    return spark.read.parquet(path).select(*read_table(spark, root, "runs").columns)
+    return spark.read.schema(settled.schema).parquet(path).select(*read_table(spark, root, "runs").columns)
 
 
 def clean_catalog_tables(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
@@ -37,7 +37,7 @@ def clean_catalog_tables(spark: SparkSession, root: str, strict: bool = False) -
     r_path = new_output_path(spark, "clean_runs")
     d.write.partitionBy("schema").parquet(d_path)
     r.write.partitionBy("schema").parquet(r_path)
-    return spark.read.parquet(r_path).select(*lin.CLEANED_RUN_COLUMNS)
+    return spark.read.schema(r.schema).parquet(r_path).select(*lin.CLEANED_RUN_COLUMNS)
 
 
 def clean_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -112,8 +112,9 @@ def export_chain_performance(spark: SparkSession, root: str) -> DataFrame:
     """Clean, build full-length paths and export performance per experiment."""
     datasets, runs = _tables(spark, root)
     path = new_output_path(spark, "chain_performance")
-    write_export(chain_performance(datasets, runs), path)
-    perf = spark.read.parquet(path)
+    perf = chain_performance(datasets, runs)
+    write_export(perf, path)
+    perf = spark.read.schema(perf.schema).parquet(path)
     return perf.select("schema", *[c for c in perf.columns if c != "schema"])
 
 
@@ -122,7 +123,7 @@ def export_dataset_profiles(spark: SparkSession, root: str) -> DataFrame:
     profiles = cat.export_profiles(read_table(spark, root, "datasets"))
     path = new_output_path(spark, "dataset_profiles")
     write_export(profiles, path)
-    out = spark.read.parquet(path)
+    out = spark.read.schema(profiles.schema).parquet(path)
     return out.select(*profiles.columns)
 
 
@@ -153,8 +154,9 @@ def update_dataset_progress(spark: SparkSession, root: str, max_depth: int = 4)
     datasets, runs = _tables(spark, root)
     progress = cat.dataset_progress(datasets, runs, max_depth)
     path = new_output_path(spark, "progress_datasets")
-    cat.apply_progress(datasets, progress).write.partitionBy("schema").parquet(path)
-    return (spark.read.parquet(path)
+    updated = cat.apply_progress(datasets, progress)
+    updated.write.partitionBy("schema").parquet(path)
+    return (spark.read.schema(updated.schema).parquet(path)
             .select("schema", "id", "processed", "status", "start_time", "end_time"))
 
 
@@ -177,7 +179,7 @@ def validate_catalog(spark: SparkSession, root: str) -> DataFrame:
     problems = cat.validate(datasets, runs)
     path = new_output_path(spark, "catalog_problems")
     problems.write.parquet(path)
-    problems = spark.read.parquet(path)
+    problems = spark.read.schema(problems.schema).parquet(path)
     _, bad = cat.quarantine_runs(runs, problems)
     bad.write.parquet(new_output_path(spark, "quarantined_runs"))
     return problems

@@ -93,9 +93,9 @@ class ExampleIndex:
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(best) == k and bounds[block] <= cosines[-1] + 1e-12:
                 break
-            rows = np.arange(block * BLOCK, min(len(self.ids), (block + 1) * BLOCK))
-            best = np.concatenate([best, rows])
-            cosines = np.concatenate([cosines, self.vectors[rows][:, at] @ weights])
+            members = self.vectors[block * BLOCK:(block + 1) * BLOCK, at]
+            best = np.concatenate([best, np.arange(len(members)) + block * BLOCK])
+            cosines = np.concatenate([cosines, members @ weights])
             order = np.lexsort((best, -cosines))[:k]
             order = order[cosines[order] > 0]
             best, cosines = best[order], cosines[order]

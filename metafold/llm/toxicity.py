@@ -128,7 +128,7 @@ def index_examples(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES
     seen = sum(r.toxic for r in rows)
     index.plain_rate = max(0, bad - seen) / (total - len(rows) + 1)
     if rows:
-        vectors = np.zeros((len(rows), len(words)))
+        vectors = np.zeros((len(rows), len(words)), np.float32)  # sent to every worker
         for k, r in enumerate(rows):
             at, weights = index.vector(np.array(r.words, np.int64).view(np.uint64), np.array(r.counts, float))
             vectors[k, at] = weights

@@ -11,7 +11,8 @@ The boundary between the two is the set size at which the expected costs are lea
 not meet others often enough leave early, before any pair of sets is formed.
 
 Groups of copies can be very large, so links are only looked for between sets that are not yet
-connected: a few rounds link each set to a head of its lists, and an exact join settles the rest.
+connected: each set is first compared with a head of its lists, and an exact join in blocks of
+sets settles the rest.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from metafold.llm.components import connected_components
 from metafold.llm.storage import read_rows, small_side, stored
 from metafold.llm.text_hashing import find_words, hash_runs, hash_words, mix, text_blocks
 
-#: Sets up to this size may enumerate pairs. Rounds of linking to heads before the exact join.
-MOST_SMALL, HEAD_ROUNDS = 48, 2
+#: Sets up to this size may enumerate pairs. Elements of the sets that are compared as a block.
+MOST_SMALL, BLOCK_ELEMENTS = 48, 1 << 16
 
 _PAIR_SEED = np.uint64(0xD6E8FEB86659FD93)
 
@@ -107,6 +108,62 @@ def _compare(percent: int):
     return run
 
 
+class SetBlock:
+    """Sets with an inverted index of their elements, which others are compared with."""
+
+    def __init__(self, percent: int):
+        self.percent, self.ids, self.sets, self.owners = percent, [], [], None
+
+    def add(self, doc: int, elements: np.ndarray) -> None:
+        self.ids.append(doc)
+        self.sets.append(elements)
+
+    def _build(self) -> None:
+        self.sizes, self.ids = np.array(list(map(len, self.sets)), np.int64), np.array(self.ids, np.int64)
+        elements = np.concatenate(self.sets)
+        order = np.argsort(elements, kind="stable")
+        self.elements, self.owners = elements[order], np.repeat(np.arange(len(self.ids)), self.sizes)[order]
+        self.group, self.sets = np.arange(len(self.ids)), []
+
+    def links(self, doc: int, elements: np.ndarray) -> list[tuple[int, int]]:
+        """Links of a set with the block, one for each group of sets that is not yet connected."""
+        if not len(self.ids):
+            return []
+        if self.owners is None:
+            self._build()
+        first, last = (np.searchsorted(self.elements, elements, side) for side in ("left", "right"))
+        counts = last - first
+        at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        common = np.bincount(self.owners[at], minlength=len(self.ids))
+        close = 100 * common >= self.percent * (self.sizes + len(elements) - common)
+        similar = np.flatnonzero(close & (self.ids != doc))
+        groups, one = np.unique(self.group[similar], return_index=True)
+        if len(groups) > 1:
+            self.group[np.isin(self.group, groups)] = groups[0]
+        return [(int(a), doc) for a in self.ids[similar[one]]]
+
+
+def _link_blocks(percent: int):
+    """Compare the sets of side 1 with those of side 0, which come first in each unit."""
+    def run(batches):
+        unit, block = None, SetBlock(percent)
+        for batch in batches:
+            links = []
+            for u, side, doc, elements in zip(*(batch.column(c).to_pylist() for c in ("unit", "side", "doc")),
+                                              batch.column("elements")):
+                if u != unit:
+                    unit, block = u, SetBlock(percent)
+                elements = elements.values.to_numpy().view(np.uint64)
+                if side:
+                    links += block.links(doc, elements)
+                else:
+                    block.add(doc, elements)
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)],
+                                             names=["a", "b"])
+
+    return run
+
+
 def choose_boundary(sets: DataFrame, percent: int) -> int:
     """The largest size of sets that enumerate pairs, chosen by expected cost.
 
@@ -130,9 +187,10 @@ def choose_boundary(sets: DataFrame, percent: int) -> int:
 def _can_link(n_1: str, common_1: str, n_2: str, common_2: str, percent: int):
     """Whether two sets could be similar enough, by their sizes and their common elements.
 
-    A set cannot share more than its common elements, those that any other set has too.
+    A set cannot share more than its common elements, those that any other set has too. For several
+    sets at once, give their least size and most common elements.
     """
-    n, most = F.col(n_1) + F.col(n_2), F.least(common_1, common_2, n_1, n_2)
+    n, most = F.col(n_1) + F.col(n_2), F.least(common_1, common_2)
     return 100 * most >= percent * (n - most)
 
 
@@ -150,44 +208,71 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.select("a", "b", "x", "y").mapInArrow(_compare(percent), "a bigint, b bigint")
 
 
-def _with_groups(entries: DataFrame, links: DataFrame | None) -> DataFrame:
-    if links is None:
-        return entries.withColumn("group", F.col("doc"))
-    groups = stored(connected_components(links), "groups").withColumnRenamed("node", "doc")
-    return (entries.join(small_side(groups), "doc", "left")
-            .withColumn("group", F.coalesce("component", "doc")).drop("component"))
+def _head_pairs(entries: DataFrame) -> DataFrame:
+    """Pair each set with the head it meets most often.
 
-
-def _head_pairs(entries: DataFrame, seed: int, percent: int) -> DataFrame:
-    """Pair each set with the head it meets most often in lists where it is not yet connected."""
-    who = F.struct("group", F.xxhash64("doc", F.lit(seed)).alias("draw"), "doc", "n", "common")
-    heads = (entries.groupBy("key").agg(F.min(who).alias("low"), F.max(who).alias("high"))
-             .where("low.group <> high.group"))
-    met = entries.join(heads, "key").withColumn(
-        "head", F.when(F.col("group") == F.col("low.group"), F.col("high")).otherwise(F.col("low"))
-    ).where(_can_link("n", "common", "head.n", "head.common", percent))
-    counts = met.groupBy("doc", F.col("head.doc").alias("head")).count()
+    The head of a list is the set with the smallest share of elements of its own: most sets that
+    are similar to any member of the list are similar to it.
+    """
+    heads = entries.groupBy("key").agg(F.max(_centrality("n")).alias("head"))
+    counts = entries.join(heads, "key").where("doc <> head.doc").groupBy("doc", F.col("head.doc").alias("head")).count()
     return (counts.groupBy("doc").agg(F.max_by("head", F.struct("count", "head")).alias("head"))
             .select(F.least("doc", "head").alias("a"), F.greatest("doc", "head").alias("b")).distinct())
 
 
-def _open_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """All pairs of unconnected sets that meet often enough to be similar.
+def _centrality(*columns: str):
+    return F.struct(F.round(F.col("common") / F.col("n"), 2).alias("share"), F.xxhash64("doc").alias("draw"),
+                    "doc", *columns)
 
-    In each list, the members outside its largest group meet the members of other groups.
+
+def _with_groups(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``place``: the size and the smallest set of the group that ``links`` put a set in."""
+    groups = connected_components(links)
+    sizes = groups.groupBy("component").count()
+    tops = sizes.select(F.col("component").alias("doc"), "count", "component")
+    groups = stored(groups.join(sizes, "component").select(F.col("node").alias("doc"), "count", "component")
+                    .union(tops), "groups")
+    return entries.join(small_side(groups), "doc", "left").withColumn(
+        "place", F.struct(F.coalesce("count", F.lit(0)).alias("size"), F.coalesce("component", "doc").alias("group"))
+    ).drop("count", "component")
+
+
+def _parts(rows: DataFrame, by: str) -> DataFrame:
+    """Number the ``part`` of each row, so that the sets of a part have about BLOCK_ELEMENTS elements."""
+    parts = stored(rows.groupBy(by).agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).cast("int").alias("parts"))
+                   .where("parts > 1"), "parts")
+    return (rows.join(small_side(parts), by, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+            .withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")))
+
+
+def _open_links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of different groups: as many as connect all similar sets.
+
+    Of two groups, the sets of the smaller one search. Sets with the same head search together as a
+    block, which meets each other set once however many of its sets do. Whole sets are then compared
+    block by block, and only links leave the comparison.
     """
-    largest = (entries.groupBy("key", "group").count().groupBy("key")
-               .agg(F.max(F.struct("count", "group")).alias("top"), F.count(F.lit(1)).alias("groups"))
-               .where("groups > 1").select("key", F.col("top.group").alias("main")))
-    members = entries.join(largest, "key")
-    left = members.where("group <> main").select("key", *[F.col(c).alias(f"{c}_1") for c in ("doc", "group", "n", "common")])
-    close = (F.col("group_1") != F.col("group")) & _can_link("n", "common", "n_1", "common_1", percent)
-    once = (F.col("group") == F.col("main")) | (F.col("doc_1") < F.col("doc"))
-    return (left.join(members, "key").where(close & once)
-            .groupBy(F.least("doc", "doc_1").alias("a"), F.greatest("doc", "doc_1").alias("b"))
-            .agg(F.count(F.lit(1)).alias("met"), F.max("small").alias("small"),
-                 F.min(F.least("n", "n_1")).alias("n"))
-            .where("small or met >= 1 + floor(n / 16)").select("a", "b"))
+    lists = entries.groupBy("key").agg(F.max("place").alias("top"), F.min("place").alias("low"),
+                                       F.max(_centrality()).alias("head")).where("top <> low")
+    members = stored(entries.join(lists.select("key", "top", F.col("head.doc").alias("head")), "key"), "open_entries")
+    searching = members.where("place < top")
+    heads = (searching.groupBy("doc", "n", "head").count().groupBy("doc", "n")
+             .agg(F.max_by("head", F.struct("count", "head")).alias("head")))
+    blocks = stored(_parts(heads, "head").select("doc", F.xxhash64("head", "part").alias("block")), "blocks")
+    wanted = (searching.join(small_side(blocks), "doc").groupBy("block", "key")
+              .agg(F.min("n").alias("n_1"), F.max("common").alias("common_1"), F.min("place").alias("place_1")))
+    # A set that is linked with one of n elements has at least this share of them.
+    least = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / 16)
+    found = (wanted.join(members.select("key", "doc", "n", "common", "place", "small"), "key")
+             .where((F.col("place") > F.col("place_1")) & _can_link("n", "common", "n_1", "common_1", percent))
+             .groupBy("block", "doc", "n").agg(F.count(F.lit(1)).alias("met"), F.max("small").alias("small"))
+             .where(F.col("small") | (F.col("met") >= least)))
+    found = stored(_parts(stored(found.select("block", "doc", "n"), "found_sets"), "block"), "found_parts")
+    units = found.select("block", F.col("part").alias("unit")).distinct()
+    rows = (blocks.join(units, "block").select("doc", F.xxhash64("block", "unit").alias("unit"), F.lit(0).alias("side"))
+            .union(found.select("doc", F.xxhash64("block", "part"), F.lit(1))))
+    return (rows.join(sets, "doc").select("unit", "side", "doc", "elements")
+            .repartition("unit").sortWithinPartitions("unit", "side").mapInArrow(_link_blocks(percent), "a bigint, b bigint"))
 
 
 def link_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFrame:
@@ -225,11 +310,8 @@ def link_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFr
     common = stored(_count_common(sets), "common_elements")
     entries = stored(met.join(small_side(common), "doc").where(100 * F.col("common") >= percent * F.col("n")),
                      "active_entries")
-    links = None
-    for k in range(HEAD_ROUNDS):
-        found = stored(_similar(_head_pairs(_with_groups(entries, links), k, percent), sets, percent), "similar_sets")
-        links = found if links is None else links.union(found)
-    rest = stored(_similar(_open_pairs(_with_groups(entries, links), percent), sets, percent), "similar_sets")
+    links = stored(_similar(_head_pairs(entries), sets, percent), "similar_sets")
+    rest = stored(_open_links(_with_groups(entries, links), sets, percent), "similar_sets")
     groups = connected_components(links.union(rest)).withColumnRenamed("node", "first")
     # Copies take the component of the document that stands for them.
     placed = copies.join(groups, "first", "left").select("doc_id", F.coalesce("component", "first").alias("component"))

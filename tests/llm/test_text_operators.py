@@ -9,6 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from metafold.llm import jaccard_join
 from metafold.llm.jaccard_join import link_documents
 from metafold.llm.languages import identify_languages, learn_languages
 from metafold.llm.merge_dropout import decode_ids, encode_texts, tokenizer_model
@@ -73,17 +74,33 @@ def test_links_equal_brute_force(spark):
                 copy[draw.randrange(len(copy))] = draw.choice(words)
             texts.append(" ".join(copy).upper() if draw.random() < 0.2 else "\n".join(copy))
     texts += [None, "", " \t"]
+    assert_links_equal_brute_force(spark, texts)
+
+
+def test_links_within_a_family_of_edited_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ELEMENTS", 2000)  # several blocks and parts
+    draw = random.Random(7)
+    base, texts = [f"w{k}" for k in range(150)], []
+    for k in range(150):
+        copy = list(base)
+        for place in draw.sample(range(0, 150, 5), draw.randint(1, 6)):
+            copy[place] = f"x{draw.choice([1, 2, k + 3])}"
+        texts.append(" ".join(copy))
+    assert_links_equal_brute_force(spark, texts)
+
+
+def assert_links_equal_brute_force(spark, texts):
     docs = spark.createDataFrame([(k, t, None, 1) for k, t in enumerate(texts)], DOC)
     sets = []
     for t in texts:
         w = [x for x in re.split("[\x20\x09-\x0D]+", (t or "").lower()) if x]
         sets.append({tuple(w[k:k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set()))
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a])
+             if x and y and 100 * len(x & y) >= 75 * len(x | y)]
     root = list(range(len(texts)))
     for _ in root:
-        for a, x in enumerate(sets):
-            for b in range(a):
-                if x and sets[b] and 100 * len(x & sets[b]) >= 75 * len(x | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_documents(docs).collect()}
     assert got == {k: (len(s), root[k]) for k, s in enumerate(sets)}
 

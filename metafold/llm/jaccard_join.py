@@ -289,8 +289,11 @@ def link_documents(docs: DataFrame, percent: int = 75, words: int = 5) -> DataFr
         "lists array<bigint>, pairs array<bigint>"), "described_sets")
     # Equal sets are linked at once; their smallest doc_id stands for all of them.
     narrow = described.where("n > 0 and doc_id is not null").select("doc_id", "n", "digest_a", "digest_b")
-    firsts = narrow.groupBy("n", "digest_a", "digest_b").agg(F.min("doc_id").alias("first"))
-    copies = stored(narrow.join(firsts, ["n", "digest_a", "digest_b"]).where("doc_id <> first")
+    # Stored by itself: a group with a large part of all rows is then joined in many tasks.
+    firsts = stored(narrow.groupBy("n", "digest_a", "digest_b")
+                    .agg(F.count(F.lit(1)).alias("sets"), F.min("doc_id").alias("first"))
+                    .where("sets > 1").drop("sets"), "repeated_sets")
+    copies = stored(narrow.join(small_side(firsts), ["n", "digest_a", "digest_b"]).where("doc_id <> first")
                     .select("doc_id", "first"), "equal_sets")
     single = (described.where("n > 1 and doc_id is not null")
               .join(small_side(copies.select("doc_id")), "doc_id", "left_anti"))

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metafold.functions.columns import number_as_written
@@ -65,6 +66,16 @@ def cost_trajectory(runs: DataFrame) -> DataFrame:
                          F.lit(1).alias("evaluations"))
 
 
+def _kinds_and_levels(vals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which parameters are categorical, and the code of each of their values by ascending text."""
+    kinds = vals.groupBy("param").agg(
+        F.max(F.col("json_type").isin("STRING", "BOOLEAN").cast("int")).alias("_cat"))
+    levels = (vals.join(kinds.filter("_cat = 1"), "param").select("param", "value").distinct()
+              .withColumn("_code", (F.dense_rank().over(Window.partitionBy("param")
+                                                        .orderBy("value")) - 1).cast("double")))
+    return kinds, levels
+
+
 def encode_configurations(runs: DataFrame) -> DataFrame:
     """Numeric codes per run and parameter; a parameter absent from a run is -1.
 
@@ -72,12 +83,8 @@ def encode_configurations(runs: DataFrame) -> DataFrame:
     coded 0, 1, ... by ascending text. Numbers are kept.
     """
     vals = configuration_values(runs)
-    kinds = vals.groupBy("param").agg(
-        F.max(F.col("json_type").isin("STRING", "BOOLEAN").cast("int")).alias("_cat"))
+    kinds, levels = _kinds_and_levels(vals)
     params = [r["param"] for r in kinds.orderBy("param").collect()]
-    levels = (vals.join(kinds.filter("_cat = 1"), "param").select("param", "value").distinct()
-              .withColumn("_code", (F.dense_rank().over(Window.partitionBy("param")
-                                                        .orderBy("value")) - 1).cast("double")))
     coded = (vals.join(kinds, "param").join(levels, ["param", "value"], "left")
              .select(*KEY, "param", F.when(F.col("_cat") == 1, F.col("_code"))
                      .otherwise(F.col("value").cast("double")).alias("code")))
@@ -179,38 +186,89 @@ def subset_search(wide: DataFrame, params: list[str], max_size: int | None = Non
     return df.withColumn("best", F.col("score") == F.max("score").over(Window.partitionBy()))
 
 
-def sample_grid(wide: DataFrame, params: list[str], n: int = 10_000, steps: int = 25,
-                seed: int = 42) -> DataFrame:
-    """Sampled configurations spanning the observed values, without building the product.
+@dataclass(frozen=True)
+class Axis:
+    """Values that a parameter takes in sampled configurations, as the surrogate's codes."""
+    param: str
+    values: list[float]
+    texts: list[str] | None            # of a categorical parameter's values
+    parent: str | None = None
+    parent_codes: tuple[float, ...] = ()  # values of the parent for which the parameter is active
+
+
+def _spaced_values(row, steps: int) -> list[float]:
+    """``steps`` values between the bounds of a numeric parameter, on logs if it is searched so."""
+    lo, hi = numeric_bounds(row["lower"], row["upper"])
+    on_logs = row["log_scale"] and lo > 0
+    a, b = (math.log(lo), math.log(hi)) if on_logs else (lo, hi)
+    spaced = [a + (b - a) * k / max(steps - 1, 1) for k in range(steps)]
+    values = [min(max(math.exp(x) if on_logs else x, lo), hi) for x in spaced]
+    return sorted({float(round(x)) for x in values} if row["kind"] == "int" else set(values))
+
 
-    Numeric parameters take ``steps`` evenly spaced values between their observed
-    minimum and maximum; categorical ones their observed codes. Each sample draws each
-    axis by a hash of the seed, the sample number and the parameter.
+def sampling_axes(runs: DataFrame, space_rows: list, steps: int = 25) -> list[Axis]:
+    """Axes of an algorithm's search space, parents before the parameters that depend on them.
+
+    Numeric parameters take ``steps`` values between their bounds; categorical ones those of
+    their choices that occur in ``runs``, since the surrogate knows no others. A numeric
+    parameter that some run gives as text has no numeric code and stays inactive.
     """
-    spark = wide.sparkSession
-    axes = {}
-    st = wide.agg(*[F.min(f"`{p}`").alias(f"lo{i}") for i, p in enumerate(params)],
-                  *[F.max(f"`{p}`").alias(f"hi{i}") for i, p in enumerate(params)],
-                  *[F.countDistinct(f"`{p}`").alias(f"nd{i}") for i, p in enumerate(params)]).first()
-    for i, p in enumerate(params):
-        if st[f"nd{i}"] <= steps:
-            vals = sorted(r[0] for r in wide.select(f"`{p}`").distinct().collect() if r[0] is not None)
+    rows = {r["param"]: r for r in space_rows if r["param"] is not None}
+    choices = {p: {c.lower() if r["kind"] == "bool" else c for c in r["choices"] or []} for p, r in rows.items()}
+    _, levels = _kinds_and_levels(configuration_values(runs))
+    known = sorted(set().union(*choices.values())) if choices else []
+    codes: dict[str, dict[str, float]] = {}
+    for r in levels.filter(F.col("param").isin(list(rows)) & F.col("value").isin(known)).collect():
+        if r["value"] in choices[r["param"]]:
+            codes.setdefault(r["param"], {})[r["value"]] = r["_code"]
+    as_text = {r["param"] for r in levels.select("param").distinct().collect()}
+    axes: dict[str, Axis] = {}
+
+    def add(p: str) -> None:
+        row = rows[p]
+        parent, active = row["parent"], ()
+        if parent in rows:
+            if parent not in axes:
+                add(parent)
+            texts = [v.lower() if rows[parent]["kind"] == "bool" else v for v in row["parent_values"] or []]
+            active = tuple(codes[parent][v] for v in texts if v in codes[parent]) if parent in codes \
+                else tuple(float(v) for v in texts if rows[parent]["kind"] in ("int", "float"))
+        if row["kind"] in ("int", "float"):
+            axes[p] = Axis(p, [] if p in as_text else _spaced_values(row, steps), None, parent, active)
         else:
-            lo, hi = st[f"lo{i}"], st[f"hi{i}"]
-            vals = [lo + (hi - lo) * j / steps for j in range(steps)]
-        axes[p] = vals or [-1.0]
-    cols = []
-    for p, vals in axes.items():
-        idx = F.floor(uniform(seed, "grid", F.col("id"), p) * len(vals)).cast("int")
-        cols.append(F.element_at(F.array(*[F.lit(float(v)) for v in vals]), idx + 1).alias(p))
-    return spark.range(n).select(F.col("id").alias("sample"), *cols)
+            own = sorted(codes.get(p, {}).items(), key=lambda item: item[1])
+            axes[p] = Axis(p, [c for _, c in own], [t for t, _ in own], parent, active)
+
+    for p in sorted(rows):
+        if p not in axes:
+            add(p)
+    return list(axes.values())
 
 
-def surrogate_scores(model, names: dict, grid: DataFrame) -> DataFrame:
-    data = grid.select("sample", *[F.col(f"`{p}`").alias(a) for p, a in names.items()])
-    pred = model.transform(data.withColumn("cost", F.lit(0.0)))
-    back = {a: p for p, a in names.items()}
-    return pred.select("sample", *[F.col(a).alias(back[a]) for a in names.values()], "pred")
+def sample_configurations(spark: SparkSession, axes: list[Axis], n: int = 50_000, seed: int = 42) -> DataFrame:
+    """``n`` configurations that the search space allows: ``sample`` and a column per parameter.
+
+    Each value is drawn by a hash of the seed, the sample number and the parameter. A parameter
+    is NULL where its parent's value makes it inactive.
+    """
+    columns = {}
+    for axis in axes:
+        at = F.floor(uniform(seed, "grid", F.col("id"), axis.param) * len(axis.values)).cast("int")
+        value = F.element_at(F.array(*[F.lit(v) for v in axis.values]), at + 1) if axis.values \
+            else F.lit(None).cast("double")
+        if axis.parent in columns:
+            value = F.when(columns[axis.parent].isin(list(axis.parent_codes)), value)
+        columns[axis.param] = value
+    return spark.range(n).select(F.col("id").alias("sample"), *[c.alias(p) for p, c in columns.items()])
+
+
+def surrogate_scores(model, names: dict, samples: DataFrame) -> DataFrame:
+    """Add ``pred``, the predicted cost. The surrogate reads -1 for parameters that are absent."""
+    params = [p for p in samples.columns if p != "sample"]
+    coded = samples.select("*", *[
+        (F.coalesce(F.col(f"`{p}`"), F.lit(-1.0)) if p in params else F.lit(-1.0)).alias(a)
+        for p, a in names.items()])
+    return model.transform(coded).select("sample", *[f"`{p}`" for p in params], "pred")
 
 
 def variance_shares(scored: DataFrame, params: list[str]) -> DataFrame:
@@ -222,7 +280,8 @@ def variance_shares(scored: DataFrame, params: list[str]) -> DataFrame:
     """
     effects = [(p,) for p in params] + list(combinations(params, 2))
     cells = [F.struct(F.lit("+".join(e)).alias("effect"),
-                      F.concat_ws("|", *[F.col(f"`{p}`").cast("string") for p in e]).alias("key"))
+                      F.concat_ws("|", *[F.coalesce(F.col(f"`{p}`").cast("string"), F.lit("inactive"))
+                                         for p in e]).alias("key"))
              for e in effects]
     per = (scored.select("pred", F.explode(F.array(*cells)).alias("_e"))
            .groupBy("_e.effect", "_e.key").agg(F.avg("pred").alias("m"), F.count(F.lit(1)).alias("n")))
@@ -240,57 +299,84 @@ def variance_shares(scored: DataFrame, params: list[str]) -> DataFrame:
     return scored.sparkSession.createDataFrame(out, "effect string, order int, share double")
 
 
-def marginal_curves(scored: DataFrame, params: list[str]) -> DataFrame:
-    """Mean and deviation of predicted cost along each parameter, with promising values.
+def marginal_curves(scored: DataFrame, axes: list[Axis], smoothing: float = 0.02) -> DataFrame:
+    """Predicted cost along each parameter where it is active, with promising ranges.
 
-    A value is promising when its mean cost lies below the curve's minimum plus the
-    population deviation of the curve.
+    ``mean`` and ``sd`` describe the predictions at a value; for numeric parameters ``mean`` also
+    takes in the neighbouring values, a share of ``smoothing`` of the axis on each side. A value
+    is promising when its mean lies below the curve's minimum plus the population deviation
+    of the curve. Neighbouring promising values form a range from ``range_start`` to
+    ``range_end``; a category, named by ``level``, is a range of its own.
     """
-    cells = [F.struct(F.lit(p).alias("param"), F.col(f"`{p}`").alias("value")) for p in params]
-    curve = (scored.select("pred", F.explode(F.array(*cells)).alias("_c"))
-             .groupBy("_c.param", "_c.value")
-             .agg(F.avg("pred").alias("mean"), F.stddev_pop("pred").alias("sd")))
-    w = Window.partitionBy("param")
-    threshold = F.min("mean").over(w) + F.stddev_pop("mean").over(w)
-    return (curve.withColumn("threshold", threshold)
-            .withColumn("promising", F.col("mean") <= F.col("threshold")))
-
-
-def ablation(model, names: dict, scored: DataFrame, params: list[str],
-             moves_with: dict[str, list[str]] | None = None) -> DataFrame:
+    cells, smooth = [], []
+    for axis in axes:
+        value = F.col(f"`{axis.param}`")
+        level = F.lit(None).cast("string")
+        if axis.texts:
+            level = F.element_at(F.array(*map(F.lit, axis.texts)), F.array_position(
+                F.array(*map(F.lit, axis.values)), value).cast("int"))
+        cells.append(F.struct(F.lit(axis.param).alias("param"), value.alias("value"), level.alias("level")))
+        reach = int(len(axis.values) * smoothing) if axis.texts is None else 0
+        smooth.append((axis.param, axis.texts is None, reach))
+    points = (scored.select("pred", F.explode(F.array(*cells)).alias("_c")).filter("_c.value is not null")
+              .groupBy("_c.param", "_c.value", "_c.level")
+              .agg(F.avg("pred").alias("_m"), F.stddev_pop("pred").alias("sd"), F.count(F.lit(1)).alias("_n")))
+    kinds = scored.sparkSession.createDataFrame(smooth, "param string, _numeric boolean, _reach int")
+    # A curve has as many rows as its axis has values.
+    along = Window.partitionBy("param").orderBy("value")
+    points = points.join(F.broadcast(kinds), "param").withColumn("_at", F.row_number().over(along))
+    mean = F.lit(None)
+    for reach in sorted({r for _, _, r in smooth}):
+        near = Window.partitionBy("param").orderBy("_at").rowsBetween(-reach, reach)
+        mean = F.when(F.col("_reach") == reach, F.sum(F.col("_m") * F.col("_n")).over(near)
+                      / F.sum("_n").over(near)).otherwise(mean)
+    curve = points.withColumn("mean", mean)
+    whole = Window.partitionBy("param")
+    curve = (curve.withColumn("threshold", F.min("mean").over(whole) + F.stddev_pop("mean").over(whole))
+             .withColumn("promising", F.col("mean") <= F.col("threshold")))
+    # Values of one range have the same distance between their places in the curve and among its promising values.
+    run = F.when(F.col("_numeric"), F.col("_at") - F.row_number().over(
+        Window.partitionBy("param", "promising").orderBy("value"))).otherwise(F.col("_at"))
+    ranged = curve.withColumn("_run", run)
+    within = Window.partitionBy("param", "promising", "_run")
+    return ranged.select("param", "value", "level", "mean", "sd", "threshold", "promising",
+                         F.when(F.col("promising"), F.min("value").over(within)).alias("range_start"),
+                         F.when(F.col("promising"), F.max("value").over(within)).alias("range_end"))
+
+
+def ablation(model, names: dict, scored: DataFrame, axes: list[Axis]) -> DataFrame:
     """Greedy path from the worst sampled configuration to the best one.
 
-    Each step switches the parameter (with any parameters that depend on it) whose
-    switch gives the lowest predicted cost. Only the two endpoint configurations and at
-    most one small candidate frame per step reach the driver.
+    Each step switches the parameter whose switch gives the lowest predicted cost. Where a parent
+    differs between the two, the parameters that depend on it switch with it, so that every
+    configuration on the path is allowed. The last one is the best sample. Only the two end
+    points and one row per remaining parameter and step reach the driver.
     """
     spark = scored.sparkSession
-    ends = scored.agg(F.max_by(F.struct(*[F.col(f"`{p}`") for p in params]), "pred").alias("w"),
-                      F.min_by(F.struct(*[F.col(f"`{p}`") for p in params]), "pred").alias("b"),
-                      F.max("pred").alias("wc")).first()
-    current = dict(zip(params, ends["w"]))
-    best = dict(zip(params, ends["b"]))
-    moves_with = moves_with or {}
-    followers = {c for deps in moves_with.values() for c in deps}
-    todo = [p for p in params if p not in followers and current[p] != best[p]]
-    cost = ends["wc"]
+    params, parents = [a.param for a in axes], {a.param: a.parent for a in axes}
+    whole = F.struct(*[F.col(f"`{p}`") for p in params])
+    ends = scored.agg(F.max_by(whole, F.struct("pred", "sample")).alias("worst"),
+                      F.min_by(whole, F.struct("pred", "sample")).alias("best"), F.max("pred").alias("cost")).first()
+    current, best = dict(zip(params, ends["worst"])), dict(zip(params, ends["best"]))
+
+    def leader(p: str) -> str:
+        parent = parents[p]
+        return leader(parent) if parent in current and current[parent] != best[parent] else p
+
+    moves: dict[str, list[str]] = {}
+    for p in params:
+        if current[p] != best[p]:
+            moves.setdefault(leader(p), []).append(p)
+    cost = ends["cost"]
     rows = [(0, None, float(cost), 0.0)]
-    step = 0
-    schema = ", ".join(f"`{a}` double" for a in names.values())
-    while todo:
-        step += 1
-        cands = []
-        for p in todo:
-            c = dict(current)
-            for q in [p, *moves_with.get(p, [])]:
-                c[q] = best[q]
-            cands.append((p, c))
-        frame = spark.createDataFrame([tuple(float(c[p]) for p in params) for _, c in cands],
-                                      schema).withColumn("cost", F.lit(0.0))
-        preds = [r["pred"] for r in model.transform(frame).select("pred").collect()]
-        i = min(range(len(preds)), key=lambda j: (preds[j], cands[j][0]))
-        p, current = cands[i][0], cands[i][1]
-        rows.append((step, p, float(preds[i]), float(cost - preds[i])))
-        cost = preds[i]
-        todo.remove(p)
+    schema = "sample long, " + ", ".join(f"`{p}` double" for p in params)
+    while moves:
+        options = [(p, current | {q: best[q] for q in moves[p]}) for p in sorted(moves)]
+        frame = spark.createDataFrame([(k, *[c[p] for p in params]) for k, (_, c) in enumerate(options)], schema)
+        predicted = {r["sample"]: r["pred"] for r in surrogate_scores(model, names, frame).collect()}
+        k = min(predicted, key=lambda k: (predicted[k], k))
+        p, current = options[k]
+        rows.append((len(rows), p, float(predicted[k]), float(cost - predicted[k])))
+        cost = predicted[k]
+        del moves[p]
     return spark.createDataFrame(rows, "step int, param string, cost double, gain double")

@@ -56,78 +56,72 @@ def configuration_vectors(spark: SparkSession, root: str, algorithm: str = ALGOR
                                     _space_rows(spark, root, algorithm))
 
 
-def _wide(spark: SparkSession, root: str, algorithm: str):
-    runs = _runs(spark, root, algorithm)
+def _wide(runs: DataFrame):
     wide, params = ra.wide_encoded(materialize(ra.encode_configurations(runs)), runs)
     return materialize(wide), params
 
 
 def forest_parameter_importance(spark: SparkSession, root: str,
                                 algorithm: str = ALGORITHM) -> DataFrame:
-    wide, params = _wide(spark, root, algorithm)
+    wide, params = _wide(_runs(spark, root, algorithm))
     return ra.forest_importance(wide, params)
 
 
 def parameter_subset_search(spark: SparkSession, root: str, algorithm: str = ALGORITHM,
                             max_size: int | None = None) -> DataFrame:
-    wide, params = _wide(spark, root, algorithm)
+    wide, params = _wide(_runs(spark, root, algorithm))
     return ra.subset_search(wide, params, max_size)
 
 
-def _surrogate(spark: SparkSession, root: str, algorithm: str, n: int, steps: int):
-    wide, params = _wide(spark, root, algorithm)
+def _surrogate(spark: SparkSession, root: str, algorithm: str, steps: int):
+    """A forest of costs, the axes of the search space, and sampled configurations with their costs."""
+    runs = _runs(spark, root, algorithm)
+    wide, params = _wide(runs)
     model, names = ra.fit_forest(wide, params)
-    grid = ra.sample_grid(wide, params, n=n, steps=steps)
-    scored = materialize(ra.surrogate_scores(model, names, grid))
-    return model, names, scored, params
+    axes = ra.sampling_axes(runs, _space_rows(spark, root, algorithm), steps)
+    scored = materialize(ra.surrogate_scores(model, names, ra.sample_configurations(spark, axes)))
+    return model, names, scored, axes, wide, params
 
 
 def functional_anova(spark: SparkSession, root: str, algorithm: str = ALGORITHM) -> DataFrame:
-    _, _, scored, params = _surrogate(spark, root, algorithm, 50_000, 25)
-    return ra.variance_shares(scored, params)
+    """Share of the predicted cost's variance due to each parameter and each pair."""
+    _, _, scored, axes, *_ = _surrogate(spark, root, algorithm, 25)
+    return ra.variance_shares(scored, [a.param for a in axes])
 
 
 def marginal_cost_curves(spark: SparkSession, root: str, algorithm: str = ALGORITHM) -> DataFrame:
-    _, _, scored, params = _surrogate(spark, root, algorithm, 50_000, 1000)
-    return ra.marginal_curves(scored, params)
-
-
-def _dependents(spark: SparkSession, root: str, algorithm: str) -> dict[str, list[str]]:
-    deps: dict[str, list[str]] = {}
-    for r in _space_rows(spark, root, algorithm):
-        if r["param"] is not None and r["parent"] is not None:
-            deps.setdefault(r["parent"], []).append(r["param"])
-    return deps
+    """Smoothed predicted cost along each parameter, with the ranges worth searching."""
+    _, _, scored, axes, *_ = _surrogate(spark, root, algorithm, 1000)
+    return ra.marginal_curves(scored, axes)
 
 
 def ablation_path(spark: SparkSession, root: str, algorithm: str = ALGORITHM) -> DataFrame:
-    model, names, scored, params = _surrogate(spark, root, algorithm, 10_000, 40)
-    return ra.ablation(model, names, scored, params, _dependents(spark, root, algorithm))
+    """Steps from the worst sampled configuration to the best, most useful first."""
+    model, names, scored, axes, *_ = _surrogate(spark, root, algorithm, 40)
+    return ra.ablation(model, names, scored, axes)
 
 
 def hyperparameter_importance_report(spark: SparkSession, root: str,
                                      algorithm: str = ALGORITHM) -> DataFrame:
     """Importance, subset scores, variance shares, curves and ablation in one long table."""
-    wide, params = _wide(spark, root, algorithm)
-    model, names = ra.fit_forest(wide, params)
-    scored = materialize(ra.surrogate_scores(model, names, ra.sample_grid(wide, params)))
+    model, names, scored, axes, wide, params = _surrogate(spark, root, algorithm, 25)
     parts = [
         ra.forest_importance(wide, params).select(
             F.lit("importance").alias("section"), F.col("param").alias("name"),
             F.col("importance").alias("value"), F.col("rank").cast("string").alias("detail")),
-        ra.subset_search(wide, params, 2).select(
+        ra.subset_search(wide, params).select(
             F.lit("subset").alias("section"), F.col("subset").alias("name"),
             F.col("score").alias("value"), F.col("best").cast("string").alias("detail")),
-        ra.variance_shares(scored, params).select(
+        ra.variance_shares(scored, [a.param for a in axes]).select(
             F.lit("variance_share").alias("section"), F.col("effect").alias("name"),
             F.col("share").alias("value"), F.col("order").cast("string").alias("detail")),
-        ra.marginal_curves(scored, params).select(
+        ra.marginal_curves(scored, axes).select(
             F.lit("marginal").alias("section"), F.col("param").alias("name"),
             F.col("mean").alias("value"),
-            F.concat_ws(" ", F.col("value").cast("string"),
-                        F.when(F.col("promising"), F.lit("promising")).otherwise(F.lit("")))
+            F.concat_ws(" ", F.coalesce("level", F.col("value").cast("string")),
+                        F.when(F.col("promising"), F.lit("promising")))
             .alias("detail")),
-        ra.ablation(model, names, scored, params, _dependents(spark, root, algorithm)).select(
+        ra.ablation(model, names, scored, axes).select(
             F.lit("ablation").alias("section"), F.coalesce("param", F.lit("start")).alias("name"),
             F.col("cost").alias("value"), F.col("step").cast("string").alias("detail")),
     ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from metafold.schema import META_FEATURES
 
@@ -43,6 +44,16 @@ def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet",
     return df
 
 
+def with_registered(catalog: DataFrame, path: str) -> DataFrame:
+    """``catalog`` with the rows that earlier runs appended at ``path``; there may be none yet."""
+    try:
+        return catalog.unionByName(catalog.sparkSession.read.schema(catalog.schema).parquet(path))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return catalog
+
+
 def _cast_catalog_columns(df: DataFrame) -> DataFrame:
     casts = {c: T.DoubleType() for c in META_FEATURES}
     casts.update({"id": T.LongType(), "input_dataset": T.LongType(),

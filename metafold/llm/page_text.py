@@ -4,6 +4,9 @@ One page can mislead: a short article beside a long list looks like the smaller
 of a host share their templates, though. So every page names the container that holds most of
 its running text, as a path of tags and classes without numbers; the hosts' votes are counted in
 Spark; and each page is then extracted from the containers on its host's winning path.
+
+Names of classes are only hints. Text under one that sounds like a menu, a notice or a widget is kept
+with a mark, and left out only if what it holds is slight or mostly links.
 """
 
 from __future__ import annotations
@@ -34,19 +37,25 @@ _BLOCKS = _CONTAINERS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "d
                          "caption", "figcaption", "summary", "address", "hgroup", "thead", "tbody", "tfoot",
                          "option", "legend", "search", "frameset"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in a class or id that mark menus, notices, adverts, comments and the like.
-_NOISE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "adsense", "sponsor", "sponsored",
-          "promo", "promotion", "banner", "cookie", "cookies", "consent", "gdpr", "notice", "nav", "navbar",
-          "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "masthead", "comment",
-          "comments", "disqus", "reply", "replies", "respond", "share", "sharing", "social", "related",
-          "recommended", "newsletter", "subscribe", "signup", "login", "popup", "modal", "overlay",
-          "widget", "toolbar", "pagination", "pager", "hidden"}
+#: Words in a class or id of adverts, comments and cookie notices, which can be long.
+_STRONG = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "adsense", "cookie", "cookies",
+           "consent", "gdpr", "comment", "comments", "disqus"}
+#: Words of menus, notices and the like, which layouts and topics of articles use too.
+_WEAK = {"sponsor", "sponsored", "promo", "promotion", "banner", "notice", "nav", "navbar", "navigation", "menu",
+         "breadcrumb", "breadcrumbs", "sidebar", "footer", "masthead", "reply", "replies", "respond", "share",
+         "sharing", "social", "related", "recommended", "newsletter", "subscribe", "signup", "login", "popup",
+         "modal", "overlay", "widget", "toolbar", "pagination", "pager", "hidden"}
+#: Beside these, such words describe the layout: "with-sidebar", "overflow-hidden".
+_LAYOUT = {"with", "has", "no", "overflow"}
 _NOISE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert",
                 "menu", "menubar"}
 
 #: The smallest container with this share of a page's running text gets the page's vote.
 MAIN_SHARE = 0.7
 
+#: Marked elements of one kind with less of a page's running text than this are left out.
+SLIGHT_SHARE = 0.1
+
 
 def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(text)} if text.strip(" /") else {}
@@ -57,16 +66,24 @@ def _is_noise(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    if attributes.get("role", "").lower() in _NOISE_ROLES or "hidden" in attributes \
-            or attributes.get("aria-hidden", "").lower() == "true" \
-            or "display:none" in attributes.get("style", "").replace(" ", "").lower():
-        return True
+    return attributes.get("role", "").lower() in _NOISE_ROLES or "hidden" in attributes \
+        or attributes.get("aria-hidden", "").lower() == "true" \
+        or "display:none" in attributes.get("style", "").replace(" ", "").lower()
+
+
+def _mark(tag: str, attributes: dict[str, str]) -> bool | None:
+    """Whether a class or id has a strong (True) or only a weak word (False) of noise; None without any."""
+    if not attributes or tag in ("html", "body", "main"):
+        return None
+    found = None
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        parts = [p.lower() for p in _NAME_PART.findall(name)]
-        # "with-sidebar" and the like describe the page's layout.
-        if not {"with", "has", "no"} & set(parts) and _NOISE & set(parts):
-            return True
-    return False
+        parts = {p.lower() for p in _NAME_PART.findall(name)}
+        if not _LAYOUT & parts:
+            if _STRONG & parts:
+                return True
+            if _WEAK & parts:
+                found = False
+    return found
 
 
 def _step(tag: str, attributes: dict[str, str]) -> str:
@@ -74,28 +91,58 @@ def _step(tag: str, attributes: dict[str, str]) -> str:
     return ".".join([tag, *classes[:3]])
 
 
-def read_page(html: str) -> tuple[list[tuple[str, int]], list[tuple[int, str, float]]]:
-    """Containers as (path, parent) and text blocks as (container, text, share outside links)."""
-    containers, blocks = [("", -1)], []
-    # Open elements: tag, container, whether to skip, whether inside an article.
-    stack = [("", 0, False, False)]
-    text: list[str] = []
-    linked = at = 0
+def _kept_marks(marks: list[tuple[int, str, bool | None]], blocks) -> list[bool]:
+    """Which marked elements hold text of the article; marks: (outer mark, kind, strong), first the page."""
+    size = len(marks)
+    running, linked, headline = [0] * size, [0] * size, [False] * size
+    for _, tag, pieces in blocks:
+        for mark, text, in_link in pieces:
+            n = len(text.strip())
+            (linked if in_link else running)[mark] += n
+            headline[mark] |= tag == "h1" and n > 0
+
+    kept = [True] * size
+    for strong in (True, False):
+        # What an element holds, without the elements in it that were left out before.
+        inner, links, title = running.copy(), linked.copy(), headline.copy()
+        for k in range(size - 1, 0, -1):
+            if kept[k]:
+                outer = marks[k][0]
+                inner[outer] += inner[k]
+                links[outer] += links[k]
+                title[outer] |= title[k]
+        kinds: dict[str, int] = {}
+        for k in range(1, size):
+            kinds[marks[k][1]] = kinds.get(marks[k][1], 0) + inner[k]
+        for k in range(1, size):
+            if marks[k][2] == strong:
+                kept[k] = (inner[k] > links[k] and kinds[marks[k][1]] >= SLIGHT_SHARE * inner[0]
+                           and (title[k] or not strong))
+    for k in range(1, size):
+        kept[k] &= kept[marks[k][0]]
+    return kept
+
+
+def read_page(html: str) -> tuple[list[tuple[str, int, str]], list[tuple[int, str, float, str]]]:
+    """Containers as (path, parent, tag) and text blocks as (container, text, share outside links, tag)."""
+    containers, blocks = [("", -1, "")], []
+    # Open elements: tag, container, whether to skip, whether inside an article, mark.
+    stack = [("", 0, False, False, 0)]
+    marks: list[tuple[int, str, bool | None]] = [(0, "", None)]
+    pieces: list[tuple[int, str, bool]] = []
+    at = 0
     in_link = False
+    block_tag = ""
 
     def end_block():
-        nonlocal linked
-        joined = " ".join(unescape("".join(text)).split())
-        if joined:
-            blocks.append((stack[-1][1], joined, max(0.0, 1 - linked / len(joined))))
-        text.clear()
-        linked = 0
+        nonlocal pieces
+        if pieces:
+            blocks.append((stack[-1][1], block_tag, pieces))
+            pieces = []
 
     def take(end):
-        nonlocal linked
         if end > at and not stack[-1][2]:
-            text.append(html[at:end])
-            linked += (end - at) * in_link
+            pieces.append((stack[-1][4], html[at:end], in_link))
 
     while match := _TAG.search(html, at):
         take(match.start())
@@ -111,38 +158,50 @@ def read_page(html: str) -> tuple[list[tuple[str, int]], list[tuple[int, str, fl
         if tag == "a":
             in_link = not closing
         if tag == "br":
-            text.append(" ")
+            pieces.append((stack[-1][4], " ", False))
         if tag in _BLOCKS:
             end_block()
+            block_tag = "" if closing else tag
             if stack[-1][0] == "p" and not closing:  # a block ends an open paragraph
                 stack.pop()
         if closing:
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k][0] == tag:
                     if stack[k][2]:
-                        text.append(" ")
+                        pieces.append((0, " ", False))
                     del stack[k:]
                     break
                 if stack[k][0] in ("td", "article", "body") and tag not in ("table", "article", "main", "body", "html"):
                     break
         elif tag not in _VOID and not rest.endswith("/") or tag in _CONTAINERS:
             attributes = _attributes(rest)
-            _, parent, skip, in_article = stack[-1]
+            _, parent, skip, in_article, mark = stack[-1]
             skip = skip or _is_noise(tag, attributes, in_article)
+            if not skip and (strong := _mark(tag, attributes)) is not None:
+                marks.append((mark, _step(tag, attributes), strong))
+                mark = len(marks) - 1
             if tag in _CONTAINERS:
-                containers.append((f"{containers[parent][0]}>{_step(tag, attributes)}", parent))
-                stack.append((tag, len(containers) - 1, skip, in_article or tag == "article"))
-            elif skip and not stack[-1][2]:
-                stack.append((tag, parent, True, in_article))
+                containers.append((f"{containers[parent][0]}>{_step(tag, attributes)}", parent, tag))
+                stack.append((tag, len(containers) - 1, skip, in_article or tag in ("article", "main"), mark))
+            elif skip and not stack[-1][2] or mark != stack[-1][4]:
+                stack.append((tag, parent, skip, in_article, mark))
     take(len(html))
     end_block()
-    return containers, blocks
+
+    kept = _kept_marks(marks, blocks) if len(marks) > 1 else [True]
+    found = []
+    for container, tag, parts in blocks:
+        joined = " ".join(unescape("".join([text if kept[mark] else " " for mark, text, _ in parts])).split())
+        if joined:
+            linked = sum(len(text) for mark, text, in_link in parts if in_link and kept[mark])
+            found.append((container, joined, max(0.0, 1 - linked / len(joined)), tag))
+    return containers, found
 
 
 def main_path(containers, blocks) -> str | None:
     """Path of the smallest container with most of the running text; None without any text."""
     weights = [0.0] * len(containers)
-    for at, text, share in blocks:
+    for at, text, share, _ in blocks:
         weights[at] += len(text) * share
     for k in range(len(containers) - 1, 0, -1):
         weights[containers[k][1]] += weights[k]
@@ -154,9 +213,9 @@ def main_path(containers, blocks) -> str | None:
 def text_at(containers, blocks, path: str | None) -> str | None:
     """The text of all containers on a path, one line per block; None if there is no such text."""
     inside = [False] * len(containers)
-    for k, (own, parent) in enumerate(containers):
+    for k, (own, parent, _) in enumerate(containers):
         inside[k] = own == path or parent >= 0 and inside[parent]
-    return "\n".join(text for at, text, _ in blocks if inside[at]) or None
+    return "\n".join(text for at, text, *_ in blocks if inside[at]) or None
 
 
 def _vote(html: pd.Series) -> pd.Series:

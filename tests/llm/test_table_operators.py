@@ -77,6 +77,23 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert got[7] == got[8] == "" and got[9].startswith("plain text")
 
 
+def _main_text(spark, *pages):
+    rows = [(k, "http://h.example/x", f"<html><body>{p}</body></html>", "") for k, p in enumerate(pages)]
+    return [r.text for r in extract_pages(spark.createDataFrame(rows, PAGE)).orderBy("page_id").collect()]
+
+
+def test_page_text_keeps_articles_whose_classes_sound_like_noise(spark):
+    words, links = "Some running text of the article. " * 9, "<div class='social'><a href='/'>Tell your friends</a></div>"
+    for name in ("overflow-hidden", "elementor-widget-container", "category-social"):
+        parts = "".join(f"<div class='{name}'><p>{words}{k}</p></div>" for k in range(12))
+        for page in (f"<article class='{name}'><p>{words}</p>{links}</article>", f"<article>{parts}{links}</article>"):
+            text, = _main_text(spark, page)
+            assert text.count(words.strip()) == page.count(words.strip()) and "friends" not in text
+    comments = f"<div class='comments'><p>{'A long remark. ' * 99}</p></div>"
+    assert _main_text(spark, f"<article class='no-comments'><h1>A</h1><p>{words}</p>{comments}</article>") == [
+        f"A\n{words.strip()}"]
+
+
 def _vectors(spark, n=400):
     draw = np.random.default_rng(2)
     x = draw.normal(size=(n, 16))

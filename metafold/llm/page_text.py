@@ -210,11 +210,62 @@ def main_path(containers, blocks) -> str | None:
     return containers[max(k for k, w in enumerate(weights) if w >= MAIN_SHARE * weights[0])][0]
 
 
+def _whole_article(containers, blocks, at: int) -> tuple[int, set[int]]:
+    """The container of the whole article around container ``at``, and containers in it to leave out.
+
+    That is the enclosing article element, or main if the headline stands beside the article there.
+    Without either, it is the smallest container with all running text; lists of links in it are left out.
+    """
+    around = [at]
+    while containers[around[-1]][1] >= 0:
+        around.append(containers[around[-1]][1])
+    articles, mains = ([k for k in around if containers[k][2] == tag] for tag in ("article", "main"))
+    if articles or mains:
+        titles = [container for container, _, _, tag in blocks if tag == "h1"]
+        if not articles or mains and not any(_within(containers, k, articles[-1]) for k in titles) \
+                and any(_within(containers, k, mains[-1]) for k in titles):
+            return mains[-1], set()
+        return articles[-1], set()
+    running, letters = [0.0] * len(containers), [0] * len(containers)
+    for container, text, share, _ in blocks:
+        running[container] += len(text) * share
+        letters[container] += len(text)
+    for k in range(len(containers) - 1, 0, -1):
+        running[containers[k][1]] += running[k]
+        letters[containers[k][1]] += letters[k]
+    links = {k for k in range(1, len(containers)) if 2 * running[k] < letters[k]} - set(around)
+    in_links, held = [False] * len(containers), [0] * len(containers)
+    for k in range(1, len(containers)):
+        in_links[k] = k in links or in_links[containers[k][1]]
+    for container, _, share, _ in blocks:
+        held[container] += share >= 0.5 and not in_links[container]
+    for k in range(len(containers) - 1, 0, -1):
+        held[containers[k][1]] += held[k]
+    return next(k for k in around if held[k] == held[0]), links
+
+
+def _within(containers, inner: int, outer: int) -> bool:
+    while inner > outer:  # containers come after those around them
+        inner = containers[inner][1]
+    return inner == outer
+
+
 def text_at(containers, blocks, path: str | None) -> str | None:
-    """The text of all containers on a path, one line per block; None if there is no such text."""
-    inside = [False] * len(containers)
+    """The text of the articles around a path, one line per block; None if nothing is on the path."""
+    on_path = [False] * len(containers)
     for k, (own, parent, _) in enumerate(containers):
-        inside[k] = own == path or parent >= 0 and inside[parent]
+        on_path[k] = own == path or parent >= 0 and on_path[parent]
+    if not any(on_path[at] for at, *_ in blocks):
+        return None
+    chosen, left_out = set(), set()
+    for k, (own, _, _) in enumerate(containers):
+        if own == path and not any(_within(containers, k, c) for c in chosen):
+            article, links = _whole_article(containers, blocks, k)
+            chosen.add(article)
+            left_out |= links
+    inside = on_path.copy()
+    for k, (_, parent, _) in enumerate(containers):
+        inside[k] = on_path[k] or k in chosen or parent >= 0 and inside[parent] and k not in left_out
     return "\n".join(text for at, text, *_ in blocks if inside[at]) or None
 
 

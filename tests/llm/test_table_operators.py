@@ -94,6 +94,15 @@ def test_page_text_keeps_articles_whose_classes_sound_like_noise(spark):
         f"A\n{words.strip()}"]
 
 
+def test_page_text_has_headline_and_lead_beside_the_body(spark):
+    body = f"<div class='entry-content'><p>{'The body of the text. ' * 20}</p></div>"
+    top, links = "<h1>Headline</h1><p>The lead.</p>", "<div class='more'><a href='/'>Other pages</a></div>"
+    for page in (f"<article><header>{top}</header>{body}</article>{links}", f"<main>{top}<article>{body}</article></main>{links}",
+                 f"<div class='post'>{top}{body}</div>{links}", f"<div>{top}</div>{body}{links}"):
+        text, = _main_text(spark, page)
+        assert text.startswith("Headline\nThe lead.\nThe body") and "Other" not in text
+
+
 def _vectors(spark, n=400):
     draw = np.random.default_rng(2)
     x = draw.normal(size=(n, 16))

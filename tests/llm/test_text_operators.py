@@ -13,7 +13,7 @@ from metafold.llm import jaccard_join
 from metafold.llm.jaccard_join import link_documents
 from metafold.llm.languages import identify_languages, learn_languages
 from metafold.llm.merge_dropout import decode_ids, encode_texts, tokenizer_model
-from metafold.llm.packing import pack_documents, plan_phases
+from metafold.llm.packing import MOST_QUEUES, cut, pack_documents, plan_phases
 from metafold.llm.tokens import tokenizer_json
 from metafold.llm.toxicity import index_examples, score_toxicity
 
@@ -62,6 +62,40 @@ def test_windows_follow_target_shares():
     assert used == {"=a": 900_000, "=b": 300_000, "=c": 50_000}
 
 
+def test_small_sources_last_to_the_end():
+    sizes = {"=a": 90_000_000, "=b": 9_900_000, "=c": 99_000, "=d": 1_000}
+    phases, total = plan_phases(sizes, 2048), sum(sizes.values())
+    for q, widest in (("=c", 0.01), ("=d", 0.5)):
+        starts, places = cut(phases, q, 0, sizes[q], 2048)
+        assert np.diff([0, *np.sort(places), total]).max() < widest * total
+        assert len(starts) < sizes[q] / 50  # in pieces worth cutting
+
+
+def test_every_position_is_filled_once_whatever_the_sizes():
+    draw = random.Random(3)
+    for shares in (None, {"=0": 1, "=1": 5, "=2": 0.001}):
+        for _ in range(12):
+            sizes = {f"={k}": int(10 ** draw.uniform(0, 5)) for k in range(draw.choice([1, 3, 9, 300]))}
+            phases, filled = plan_phases(sizes, 64, shares), np.zeros(sum(sizes.values()), int)
+            for q, n in sizes.items():
+                edges = sorted({0, n, *[draw.randrange(n) for _ in range(3)]})
+                for a, b in zip(edges, edges[1:]):
+                    starts, places = cut(phases, q, a, b - a, 64)
+                    lengths = np.diff(starts, append=b)
+                    assert starts[0] == a and lengths.min() > 0 and (places % 64 + lengths).max() <= 64
+                    at = np.repeat(places - np.cumsum(lengths) + lengths, lengths) + np.arange(b - a)
+                    np.add.at(filled, at, 1)
+            assert (filled == 1).all()
+
+
+def test_targets_hold_for_sources_beyond_the_largest(spark):
+    docs = spark.range(2 * MOST_QUEUES + 2).selectExpr(
+        "id as doc_id", "'some words' as text", f"case when id < 2 * {MOST_QUEUES} then concat('s', id div 2) else concat('z', id) end as source")
+    rare = f"z{2 * MOST_QUEUES + 1}"
+    first = pack_documents(docs, tokenizer_json(), shares={rare: 1.0}).orderBy("sequence_id", "offset").first()
+    assert first.doc_id == 2 * MOST_QUEUES + 1
+
+
 def test_links_equal_brute_force(spark):
     draw = random.Random(4)
     words = [f"w{k}" for k in range(60)]

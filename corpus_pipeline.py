@@ -33,8 +33,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those without a main language."""
-    found = identify_languages(docs, *learn_languages(docs))
+    """Drop documents without letters and those without a main language.
+
+    If no document says its language, none can be learned, and all with letters stay.
+    """
+    names, table = learn_languages(docs)
+    if not names:
+        return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    found = identify_languages(docs, names, table)
     return _without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SHARE)))
 
 

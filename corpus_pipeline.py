@@ -1,7 +1,8 @@
 """From raw documents to packed training windows: toxicity, language, near copies, packing.
 
 Every stage is a function of (spark, docs, folder) on whatever the stage before it kept. All but
-the last return rows of ``documents`` as they were.
+the last return rows of ``documents`` as they were, with the unique number that the first stage
+gives each row: a doc_id can be null or stand for several rows, so decisions go by that number.
 """
 
 from __future__ import annotations
@@ -19,16 +20,29 @@ from metafold.llm.toxicity import index_examples, score_toxicity
 #: Documents at or above this toxicity go, as do those whose main language has less of the words.
 MOST_TOXIC, LEAST_LANGUAGE_SHARE = 0.5, 0.5
 
+ROW = "row_number"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number for each row, stored so that it never changes."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the row's number in place of its doc_id, as the operators' id."""
+    return docs.withColumn("doc_id", F.col(ROW))
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ids, which are a narrow table; a null doc_id always stays."""
-    return docs.join(small_side(stored(rejected.select("doc_id").distinct(), "rejected")), "doc_id", "left_anti"
-                     ).select(docs.columns)
+    """``docs`` without the rejected rows, which are a narrow table with their numbers as doc_id."""
+    numbers = stored(rejected.select(F.col("doc_id").alias(ROW)), "rejected")
+    return docs.join(small_side(numbers), ROW, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that labelled examples show to be toxic."""
-    scores = score_toxicity(docs, index_examples(docs, read_rows(spark, folder, "labels")))
+    docs = _numbered(docs)
+    scores = score_toxicity(_by_row(docs), index_examples(docs, read_rows(spark, folder, "labels")))
     return _without(docs, scores.where(F.col("score") >= MOST_TOXIC))
 
 
@@ -37,16 +51,18 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     If no document says its language, none can be learned, and all with letters stay.
     """
+    docs = _numbered(docs)
     names, table = learn_languages(docs)
     if not names:
         return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    found = identify_languages(docs, names, table)
+    found = identify_languages(_by_row(docs), names, table)
     return _without(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SHARE)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    groups = link_documents(docs)
+    docs = _numbered(docs)
+    groups = link_documents(_by_row(docs))
     return _without(docs, groups.where("doc_id <> component_id"))
 
 

@@ -1,6 +1,8 @@
 """The stages of the corpus pipeline on small documents made up for the tests."""
 
-from corpus_pipeline import drop_unknown_language
+from corpus_pipeline import drop_toxic, drop_unknown_language, keep_one_of_each_group
+
+from metafold.llm.storage import read_rows
 
 DOC = "doc_id long, text string, lang string, source string"
 
@@ -9,3 +11,18 @@ def test_documents_without_language_labels_stay(spark):
     rows = [(1, "A clean text.", None, None), (None, "Ein anderer Text.", None, "a"), (3, None, None, None), (4, "12 -- 5", None, "a")]
     kept = drop_unknown_language(spark, spark.createDataFrame(rows, DOC), "")
     assert sorted(r.text for r in kept.collect()) == ["A clean text.", "Ein anderer Text."]
+
+
+def test_repeated_and_missing_ids_are_decided_row_by_row(spark, small):
+    text = "one two three four five six seven eight"
+    rows = [(7, text, None, None), (7, text, None, None), (None, text, None, None), (None, text, None, None),
+            (7, "Another text with the same id as the others has.", None, None)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, DOC), "")
+    assert sorted(r.text for r in kept.collect()) == [rows[4][1], text]
+
+    docs = read_rows(spark, small, "documents")
+    dropped = docs.join(drop_toxic(spark, docs, small), "doc_id", "left_anti").select("text").limit(1).collect()[0].text
+    # Rows without an id and a clean text that shares its id with a toxic one.
+    added = spark.createDataFrame([(None, dropped), (-5, dropped), (-5, "A clean text.")], "doc_id long, text string")
+    left = drop_toxic(spark, docs.unionByName(added, allowMissingColumns=True), small).where("doc_id is null or doc_id = -5")
+    assert [r.text for r in left.collect()] == ["A clean text."]

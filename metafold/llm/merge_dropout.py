@@ -1,14 +1,16 @@
 """Subword encoding with seeded merge dropout, and its exact decoding.
 
 A byte-pair tokenizer joins the best-scored neighbours of a text again and again. Here each join that
-comes up on the agenda is skipped with a small probability, decided by a keyed hash, so that a model
-sees a word in varied pieces. The same seed gives the same pieces on any cluster, and whatever
+comes up on the agenda is skipped with a small probability, so that a model sees a word in varied
+pieces. A keyed hash of the document and the place in its text decides, anew for each occurrence of a
+word; only what follows from a choice of skipped joins is remembered. The same seed gives the same pieces on any cluster, and whatever
 was skipped, the pieces always spell the text.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 
@@ -19,16 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metafold.llm.storage import read_rows
+from metafold.llm.text_hashing import mix
 
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
-#: Ways in which a word can be segmented; a document uses one of them throughout.
-VARIANTS = 4
-
 _MOST_SEGMENTS = 1_000_000
 _MASK = (1 << 64) - 1
 _NEVER = float("inf")
 _LONG_SEGMENT = 48
+_ALWAYS = 1 << 62
 
 
 def tokenizer_model(folder: str | None = None) -> bytes:
@@ -56,33 +57,39 @@ class PieceTable:
         # Where no piece joins a letter to closing punctuation, both can be encoded apart.
         self.apart = not any(a.isalpha() and b in ".,;:!?" for p in self.ids for a, b in zip(p, p[1:]))
 
-    def encode(self, segment: str, dropout: float, key: int) -> list[int]:
-        """Ids of one segment. The agenda has a rank for each pair of neighbours; best first,
-        leftmost first. A skipped pair comes up again only if a neighbour changes.
+    def encode(self, segment: str, skipped: tuple[int, ...] = ()) -> tuple[bytes, int]:
+        """Ids of one segment, and how many joins came up. The agenda has a rank for each pair of
+        neighbours; best first, leftmost first. ``skipped`` has the numbers of the joins to skip, in
+        order. A skipped pair comes up again only if a neighbour changes.
         """
-        if len(segment) > _LONG_SEGMENT:
-            symbols = self._join_long(segment, dropout, key)
-        else:
-            symbols, limit, get = list(segment), int(dropout * (1 << 31)), self.ranks.get
-            agenda = [get(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
-            while agenda and (rank := min(agenda)) != _NEVER:
-                k = agenda.index(rank)
-                if limit:
-                    key = (key * 6364136223846793005 + 1442695040888963407) & _MASK
-                    if key >> 33 < limit:
-                        agenda[k] = _NEVER
-                        continue
-                symbols[k] += symbols.pop(k + 1)
-                del agenda[k]
-                if k < len(agenda):
-                    agenda[k] = get(symbols[k] + symbols[k + 1], _NEVER)
-                if k:
-                    agenda[k - 1] = get(symbols[k - 1] + symbols[k], _NEVER)
+        symbols, get, count = list(segment), self.ranks.get, 0
+        skips = iter(skipped)
+        skip = next(skips, -1)
+        agenda = [get(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
+        while agenda and (rank := min(agenda)) != _NEVER:
+            k = agenda.index(rank)
+            count += 1
+            if count - 1 == skip:
+                agenda[k], skip = _NEVER, next(skips, -1)
+                continue
+            symbols[k] += symbols.pop(k + 1)
+            del agenda[k]
+            if k < len(agenda):
+                agenda[k] = get(symbols[k] + symbols[k + 1], _NEVER)
+            if k:
+                agenda[k - 1] = get(symbols[k - 1] + symbols[k], _NEVER)
+        return self.ids_of(symbols), count
+
+    def encode_long(self, segment: str, dropout: float, key: int) -> bytes:
+        """Ids of a long segment, whose joins are drawn one by one."""
+        return self.ids_of(self._join_long(segment, dropout, key))
+
+    def ids_of(self, symbols: list[str]) -> bytes:
         found: list[int] = []
         for s in symbols:
             k = self.ids.get(s)
             found += [k] if k is not None else [self.bytes[b] for b in s.encode()]
-        return found
+        return np.array(found, "<i4").tobytes()
 
     def _join_long(self, segment: str, dropout: float, key: int) -> list[str]:
         """The same joins with a heap as agenda, for texts without blanks."""
@@ -116,27 +123,86 @@ class PieceTable:
         return [s for s in symbols if s is not None]
 
 
+class _Way:
+    """One way to encode a segment, after some skipped joins: its ids if no further join is skipped."""
+
+    __slots__ = ("ids", "joins", "source", "next")
+
+    def __init__(self, ids: bytes, joins: int, source: tuple):
+        self.ids, self.joins = ids, joins  # joins that come up after the last skipped one
+        self.source = source               # (segment, skipped joins, joins so far) or two ways side by side
+        self.next: dict[int, _Way] | None = None
+
+
 class _Segments(dict):
-    """Ids of segments, as bytes, for one variant."""
+    """Ways to encode segments, found when they are first needed."""
 
-    def __init__(self, table: PieceTable, dropout: float, key: int):
+    def __init__(self, table: PieceTable, dropout: float):
         super().__init__()
-        self.table, self.dropout, self.key = table, dropout, key
+        self.table, self.dropout, self.ways = table, dropout, 0
+        self.log_kept = math.log1p(-dropout) if dropout < 1 else -math.inf
 
-    def __missing__(self, segment: str) -> bytes:
+    def __missing__(self, segment: str) -> _Way:
         core = segment.rstrip(".,;:!?") if self.table.apart else segment
-        if core and len(core) < len(segment) and core[-1].isalpha():
-            ids = self[core] + self[segment[len(core):]]
+        if len(segment) > _LONG_SEGMENT:
+            way = _Way(b"", _ALWAYS, (segment,))  # drawn anew each time
+        elif core and len(core) < len(segment) and core[-1].isalpha():
+            way = self._beside(self[core], self[segment[len(core):]])
         else:
-            # The hash of the text makes the draws of different segments independent.
-            key = self.key
-            for b in segment.encode():
-                key = (key ^ b) * 0x100000001B3 & _MASK
-            ids = np.array(self.table.encode(segment, self.dropout, key), "<i4").tobytes()
-        if len(self) >= _MOST_SEGMENTS:
+            way = _Way(*self.table.encode(segment), (segment, (), 0))
+        self.ways += 1
+        self[segment] = way
+        return way
+
+    @staticmethod
+    def _beside(left: _Way, right: _Way) -> _Way:
+        return _Way(left.ids + right.ids, left.joins + right.joins, (left, right))
+
+    def _skip(self, way: _Way, joined: int) -> _Way:
+        """The way that skips a join after ``joined`` further ones."""
+        if way.next is None:
+            way.next = {}
+        found = way.next.get(joined)
+        if found is None:
+            if len(way.source) == 2:
+                left, right = way.source
+                if joined < left.joins:
+                    found = self._beside(self._skip(left, joined), right)
+                else:
+                    found = self._beside(_Way(left.ids, 0, ()), self._skip(right, joined - left.joins))
+            else:
+                segment, skipped, before = way.source
+                skipped, before = (*skipped, before + joined), before + joined + 1
+                ids, joins = self.table.encode(segment, skipped)
+                found = _Way(ids, joins - before, (segment, skipped, before))
+            way.next[joined] = found
+            self.ways += 1
+        return found
+
+    def _vary(self, way: _Way, joined: int, key: int) -> bytes:
+        if way.joins == _ALWAYS:
+            return self.table.encode_long(way.source[0], self.dropout, key)
+        while joined < way.joins:
+            way = self._skip(way, joined)
+            key = (key * 6364136223846793005 + 1442695040888963407) & _MASK
+            joined = int(math.log(((key >> 11) + 0.5) / (1 << 53)) / self.log_kept)
+        return way.ids
+
+    def encode(self, text: str, key: int) -> bytes:
+        """Ids of a text; the key and the place of each segment decide on its joins."""
+        if self.ways > _MOST_SEGMENTS:
             self.clear()
-        self[segment] = ids
-        return ids
+            self.ways = 0
+        segments = split_segments(text)
+        ways = map(self.__getitem__, segments)
+        places = np.arange(1, len(segments) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        keys = mix(mix(places) + np.uint64(key & _MASK))
+        if not self.dropout:
+            joined = [_ALWAYS - 1] * len(segments)
+        else:
+            # How many joins are made before the first skipped one.
+            joined = (np.log(((keys >> np.uint64(11)) + 0.5) / (1 << 53)) / self.log_kept).astype(np.int64).tolist()
+        return b"".join([w.ids if j >= w.joins else self._vary(w, j, k) for w, j, k in zip(ways, joined, keys.tolist())])
 
 
 # A segment is a run of blanks with what follows it; line breaks stand alone.
@@ -151,15 +217,13 @@ def split_segments(text: str) -> list[str]:
     return text.replace("\n", " \n ").replace("▁", " ▁").split(" ")[1:]
 
 
-def _encode(model: bytes, dropout: float, seed: int):
+def _encode(model: bytes, dropout: float):
     def run(batches):
         table = PieceTable(model)
-        variants = [_Segments(table, dropout, (seed * VARIANTS + v) * 0x9E3779B97F4A7C15 & _MASK)
-                    for v in range(VARIANTS)]
+        segments = _Segments(table, dropout)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            found = [None if t is None else b"".join(map(variants[v].__getitem__, split_segments(t))) if t else b""
-                     for t, v in zip(texts, batch.column("variant").to_pylist())]
+            found = [t if t is None else segments.encode(t, key) if t else b""
+                     for t, key in zip(batch.column("text").to_pylist(), batch.column("key").to_pylist())]
             sizes = np.array([len(x or b"") // 4 for x in found], np.int64)
             values = pa.array(np.frombuffer(b"".join(x or b"" for x in found), "<i4"))
             offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32),
@@ -173,13 +237,12 @@ def _encode(model: bytes, dropout: float, seed: int):
 def encode_texts(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 11) -> DataFrame:
     """Encode ``docs`` (doc_id, text) into ids, skipping each merge with probability ``dropout``.
 
-    Returns doc_id and ids. A document's variant follows from its doc_id and the seed; without
+    Returns doc_id and ids. What is skipped follows from the seed, the doc_id and the place in the text; without
     dropout the ids are those of the plain tokenizer. A null text has null ids, an empty one has
     none. Repeated rows are encoded alike. Other columns are ignored.
     """
-    variant = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(VARIANTS)).cast("int")
-    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", variant.alias("variant"))
-            .mapInArrow(_encode(model, dropout, seed), "doc_id bigint, ids array<int>"))
+    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("doc_id", F.lit(seed)).alias("key"))
+            .mapInArrow(_encode(model, dropout), "doc_id bigint, ids array<int>"))
 
 
 def _decode(model: bytes):

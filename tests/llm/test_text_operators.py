@@ -39,6 +39,17 @@ def test_encoding_is_lossless_with_dropout_and_plain_without(odd):
     assert any(r.ids != plain.encode(ODD_TEXTS[r.doc_id]) for r in varied.where("ids is not null").collect())
 
 
+def test_merges_are_drawn_for_each_occurrence(spark):
+    model = tokenizer_model()
+    plain = sentencepiece.SentencePieceProcessor(model_proto=model)
+    n = 20_000
+    docs = spark.createDataFrame([(1, "a" + " a" * (n - 1), "", 0), (2, "the" + " the" * (n - 1), "", 0)], DOC)
+    one, three = (r.ids for r in encode_texts(docs, model, dropout=0.1).orderBy("doc_id").collect())
+    # A blank and a letter take one join.
+    assert abs(one.count(plain.encode("a")[0]) / n - 0.9) < 0.01
+    assert len(set(three)) > 4
+
+
 def test_packing_places_every_token_once(odd):
     window = 64
     tokenizer = Tokenizer.from_str(tokenizer_json())

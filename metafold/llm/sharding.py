@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metafold.llm.storage import read_rows
+from metafold.llm.storage import read_rows, stored
 from metafold.session import materialize
 
 #: Rows of a shard that are ordered in one task.
@@ -82,10 +82,10 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0,
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Deal all documents into eight shards of equal row counts, in uniform random order."""
-    docs = read_rows(spark, folder, "documents").select(
-        "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
-        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"))
-    return (shuffle_into_shards(docs, shards=8, seed=17)
-            .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                    F.lit(None).cast("int").alias("grown_shard")))
+    docs = read_rows(spark, folder, "documents").select("doc_id", "text")
+    # Sizes and checksums are those of the texts that stand in the shards.
+    shards = stored(shuffle_into_shards(docs, shards=8, seed=17), "shards")
+    return shards.select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from metafold.llm.archives import archive_pages, members
 from metafold.llm.page_text import extract_pages
-from metafold.llm.sharding import communication_matrix, shuffle_into_shards
+from metafold.llm.sharding import communication_matrix, sharded_documents, shuffle_into_shards
 from metafold.llm.top_k import top_k, whole_number_vectors
 from metafold.llm.vector_copies import link_near_copies
 
@@ -27,6 +27,11 @@ def test_shards_have_exact_sizes_and_gapless_slots(spark):
     assert matrix.sum(axis=1).tolist() == [10, 0, 33, 7] and sorted(matrix.sum(axis=0)) == [12, 12, 13, 13]
 
 
+def test_shards_hold_the_texts(spark, tiny):
+    shards = sharded_documents(spark, tiny)
+    assert "text" in spark.read.parquet(*shards.inputFiles()).columns and shards.where("size > 1").count() > 0
+
+
 class _Bytes:
     def __init__(self, data):
         self.data = data

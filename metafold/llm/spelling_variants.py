@@ -1,9 +1,11 @@
 """Grouping spelling variants: words one edit apart, found through pivotal grams.
 
-One edit changes at most one of two disjoint bigrams of a word. So two words one edit apart share
-one of any two disjoint bigrams of either, at the same place or one beside it. Each word names two such
-pivots among its rarest bigrams, and is listed under its rare bigrams, its prefix. The word whose
-prefix ends at the rarer bigram finds the other one: its pivots are in the other's prefix.
+One edit changes at most one of two disjoint bigrams of a word, and leaves either the first with all
+letters before it or the second with all letters behind it as they were. So a bigram counts together
+with the letters on its outer side. Each word names two such pivots among its rarest bigrams, and
+is listed under all that are no less rare, its prefix. Of two words one edit apart, the one whose
+prefix ends earlier has a pivot in the prefix of the other. As the edit is on the pivot's inner side,
+either the next two letters there or the last two agree as well, and lengths differ by one at most.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -22,6 +25,9 @@ from metafold.llm.storage import stored
 #: Distinct words that a task counts before it passes its counts on.
 WORDS_HELD = 200_000
 
+#: Pivots are chosen among so many of a word's rarest bigrams, or more if those overlap.
+RAREST_GRAMS = 5
+
 _COUNTS = "word string, n bigint"
 
 
@@ -67,43 +73,95 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"gram": list(counts), "n": list(counts.values())}).astype({"gram": str, "n": "int64"})
 
 
-def rarest_disjoint_pair(grams: list[tuple[int, int]], frequencies: list[int]) -> tuple:
-    """Two grams (place, rank) that do not overlap and are least frequent together.
+def rarest_disjoint_pair(firsts: list[tuple[int, float]], seconds: list[tuple[int, float]]
+                         ) -> tuple[int, int] | None:
+    """The two places, at least two apart, whose bigrams are the rarest together.
 
-    ``grams`` are in order of their places. The best pair that ends at a gram extends the best
-    single gram that ends before it begins.
+    Both lists hold places and how common each is, by rising place. The best pair that ends at a
+    place extends the best first place before it.
     """
-    best, single, ahead = None, None, 0
-    for gram in grams:
-        while grams[ahead][0] <= gram[0] - 2:
-            if single is None or frequencies[grams[ahead][1]] < frequencies[single[1]]:
-                single = grams[ahead]
+    best, first, ahead = None, None, 0
+    for place, common in seconds:
+        while ahead < len(firsts) and firsts[ahead][0] <= place - 2:
+            if first is None or firsts[ahead][1] < first[1]:
+                first = firsts[ahead]
             ahead += 1
-        if single is not None:
-            total = frequencies[single[1]] + frequencies[gram[1]]
-            if best is None or total < best[0]:
-                best = total, single, gram
-    return best[1:]
+        if first and (best is None or first[1] + common < best[0]):
+            best = first[1] + common, first[0], place
+    return best and best[1:]
+
+
+def _running_hash(letters: bytes) -> list[int]:
+    """A hash of each beginning of ``letters``, below 2 ** 49."""
+    return list(accumulate(letters, lambda h, letter: (h * 1_000_003 + letter) % ((1 << 49) - 1), initial=7))
+
+
+def _entries(key: int, inner: bytes, length: int, others: tuple[int, ...], own: bool) -> list[int]:
+    """Index entries of a bigram: its key with a word length and two letters of its inner side.
 
+    ``own`` entries list the word itself, for words whose lengths differ by ``others``; else they ask for
+    words that are longer by these. Inner sides below four letters are too short to keep two.
+    """
+    entries = []
+    for other in others:
+        told = length if own else length + other
+        if len(inner) + max(other, 0) < 4:
+            entries.append(hash((key, told)))
+        else:
+            entries += [hash((key, told, 1, *inner[:2])), hash((key, told, 2, *inner[-2:]))]
+    return entries
+
+
+def _describe(frequencies: dict[str, int]) -> Callable:
+    """For each word: the end of its prefix, the entries it is listed under and those of its pivots.
+
+    A key stands for a bigram with the letters before it (even) or behind it (odd). Rarer bigrams have
+    smaller keys.
+    """
+    # There are 90 letters, so ranks take 13 bits.
+    ranks = {gram: rank << 50 for rank, gram in enumerate(frequencies)}
+    total = sum(frequencies.values())
+    letters: Counter = Counter()
+    for gram, n in frequencies.items():
+        letters[gram[0]] += n / total
+        letters[gram[1]] += n / total
+
+    def describe(word: str) -> tuple[int, list[int], list[int]]:
+        grams = [word[place:place + 2] for place in range(len(word) - 1)]
+        raw = word.encode("latin-1")
+        before, behind = _running_hash(raw), _running_hash(raw[::-1])[::-1]
+        first = [ranks[gram] + 2 * h for gram, h in zip(grams, before[2:])]
+        second = [ranks[gram] + 2 * h + 1 for gram, h in zip(grams, behind)]
+        # About how many words have the bigram with the same letters before, or behind it.
+        shares = [letters[letter] for letter in word]
+        left = list(accumulate(shares, float.__mul__, initial=1.0))
+        right = list(accumulate(reversed(shares), float.__mul__, initial=1.0))[::-1]
+        by_first, by_second = (sorted(range(len(grams)), key=keys.__getitem__) for keys in (first, second))
+        rarest, pair = RAREST_GRAMS, None
+        while pair is None:
+            pair = rarest_disjoint_pair(
+                [(p, frequencies[grams[p]] * left[p]) for p in sorted(by_first[:rarest])],
+                [(p, frequencies[grams[p]] * right[p + 2]) for p in sorted(by_second[:rarest])])
+            rarest *= 2
+        last = max(first[pair[0]], second[pair[1]])
+        size, listed = len(word), set()
+        for place in range(len(grams)):
+            if first[place] <= last:
+                listed.update(_entries(first[place], raw[place + 2:], size, (0, 1), own=True))
+            if second[place] <= last:
+                listed.update(_entries(second[place], raw[:place][::-1], size, (0, 1), own=True))
+        asked = (_entries(first[pair[0]], raw[pair[0] + 2:], size, (-1, 0, 1), own=False)
+                 + _entries(second[pair[1]], raw[:pair[1]][::-1], size, (-1, 0, 1), own=False))
+        return last, list(listed), asked
 
-def _describe(ranks: dict[str, int], frequencies: list[int]) -> Callable:
-    """For each word: its prefix and its pivots, as places and ranks, and the prefix's last rank."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for word in batch.column("word").to_pylist():
-                grams = [(place, ranks[word[place:place + 2]]) for place in range(len(word) - 1)]
-                # Of any three places, the outer two do not overlap. Places with the same bigram as
-                # the third stay together.
-                last = sorted(rank for _, rank in grams)[2]
-                prefix = [g for g in grams if g[1] <= last]
-                rows.append((last, prefix, rarest_disjoint_pair(prefix, frequencies)))
-            entry = pa.list_(pa.struct([("place", pa.int32()), ("gram", pa.int32())]))
-            named = [[[{"place": p, "gram": g} for p, g in row[k]] for row in rows] for k in (1, 2)]
-            yield pa.record_batch({
-                "word": batch.column("word"), "n": batch.column("n"),
-                "last": pa.array([row[0] for row in rows], pa.int32()),
-                "prefix": pa.array(named[0], entry), "pivots": pa.array(named[1], entry)})
+            described = [describe(word) for word in batch.column("word").to_pylist()]
+            last, listed, asked = ([row[k] for row in described] for k in range(3))
+            yield pa.record_batch({"word": batch.column("word"), "n": batch.column("n"),
+                                   "last": pa.array(last, pa.int64()),
+                                   "listed": pa.array(listed, pa.list_(pa.int64())),
+                                   "asked": pa.array(asked, pa.list_(pa.int64()))})
 
     return run
 
@@ -117,25 +175,18 @@ def near_words(counts: DataFrame) -> DataFrame:
     """
     grams = (counts.select("word").mapInPandas(_count_grams, "gram string, n bigint")
              .groupBy("gram").agg(F.sum("n").alias("n")).orderBy("n", "gram").collect())
-    described = stored(counts.mapInArrow(
-        _describe({r.gram: i for i, r in enumerate(grams)}, [r.n for r in grams]),
-        "word string, n bigint, last int, prefix array<struct<place int, gram int>>, "
-        "pivots array<struct<place int, gram int>>"), "described_words")
-    length = F.char_length("word")
-    listed = described.select(
-        F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"),
-        length.alias("length"), F.inline("prefix"))
-    # Behind an inserted or deleted code point everything stands one place further or nearer.
-    shifts = F.array(*[F.struct(F.lit(longer).alias("longer"), F.lit(moved).alias("moved"))
-                       for longer, moved in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))])
-    asked = (described.select("word", "n", "last", length.alias("own"), F.inline("pivots"))
-             .select("*", F.inline(shifts))
-             .select("word", "n", "last", "gram", (F.col("place") + F.col("moved")).alias("place"),
-                     (F.col("own") + F.col("longer")).alias("length")))
-    found = (asked.join(listed, ["gram", "place", "length"])
-             .where("last <= near_last and word != near and levenshtein(word, near, 1) = 1")
-             .select("word", "n", "near", "near_n"))
-    return found.union(found.select("near", "near_n", "word", "n")).distinct()
+    described = stored(counts.repartition("word").mapInArrow(
+        _describe({r.gram: r.n for r in grams}),
+        "word string, n bigint, last bigint, listed array<bigint>, asked array<bigint>"), "described_words")
+    listed = described.select(F.col("word").alias("near"), F.col("n").alias("near_n"),
+                              F.col("last").alias("near_last"), F.explode("listed").alias("entry"))
+    asked = described.select("word", "n", "last", F.explode("asked").alias("entry"))
+    found = asked.join(listed, "entry").where(
+        "last <= near_last and word != near and levenshtein(word, near, 1) = 1")
+    return found.select(F.inline(F.array(
+        F.struct("word", "n", "near", "near_n"),
+        F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"),
+                 F.col("n").alias("near_n"))))).distinct()
 
 
 def _last_forms(forms: DataFrame) -> DataFrame:

@@ -62,9 +62,7 @@ def test_tables_without_words(spark):
 def test_pivots_are_the_rarest_disjoint_pair():
     draw = random.Random(3)
     for _ in range(300):
-        places = sorted(draw.sample(range(12), draw.randint(3, 8)))
-        grams = [(p, draw.randrange(10)) for p in places]
-        frequencies = [draw.randrange(50) for _ in range(10)]
-        a, b = rarest_disjoint_pair(grams, frequencies)
-        totals = [frequencies[x[1]] + frequencies[y[1]] for x in grams for y in grams if y[0] >= x[0] + 2]
-        assert b[0] >= a[0] + 2 and frequencies[a[1]] + frequencies[b[1]] == min(totals)
+        firsts, seconds = ([(p, draw.randrange(50)) for p in sorted(draw.sample(range(12), 4))] for _ in range(2))
+        totals = {(x, y): a + b for x, a in firsts for y, b in seconds if y >= x + 2}
+        pair = rarest_disjoint_pair(firsts, seconds)
+        assert totals[pair] == min(totals.values()) if totals else pair is None

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from metafold.functions.columns import CATEGORICAL, NUMERIC
 from metafold.functions.quantiles import bin_index, cube_root_bins, quantiles
 from metafold.functions.random import standard_normal, uniform
+from metafold.operators.trees import tree_features
 
 MAX_MISSING_SHARE = 0.9
 CONSTANT_TOLERANCE = 1e-7
@@ -414,84 +415,6 @@ def information_summaries(view: DataFrame, shape: DataFrame) -> DataFrame:
         .alias("ns_ratio"))
 
 
-def numeric_view_wide(imputed: DataFrame, ds: str) -> tuple[DataFrame, list[str]]:
-    """The numeric view of one table as wide columns: features and level indicators."""
-    one = imputed.filter(F.col("ds") == ds)
-    names = (one.select(F.when(F.col("kind") == NUMERIC, F.col("attr"))
-                        .otherwise(F.concat_ws("=", "attr", "s")).alias("col"))
-             .distinct().orderBy("col"))
-    cols = [r["col"] for r in names.collect()]
-    value = F.when(F.col("kind") == NUMERIC, F.col("x")).otherwise(F.lit(1.0))
-    col = F.when(F.col("kind") == NUMERIC, F.col("attr")).otherwise(F.concat_ws("=", "attr", "s"))
-    names = {c: f"f{i}" for i, c in enumerate(cols)}
-    mapping = F.create_map(*[x for c, f in names.items() for x in (F.lit(c), F.lit(f))])
-    wide = (one.select("row_id", "label", mapping[col].alias("col"), value.alias("v"))
-            .groupBy("row_id", "label").pivot("col", list(names.values()))
-            .agg(F.first("v")))
-    return wide.fillna(0.0, subset=list(names.values())), list(names.values())
-
-
-def tree_shape(wide: DataFrame, cols: list[str], max_depth: int = 12,
-               max_bins: int = 32, seed: int = 42) -> dict:
-    """Shape of a decision tree fitted to the numeric view: nodes, leaves and importances.
-
-    The tree is fitted by MLlib on the distributed rows; only the model, whose size is
-    bounded by ``max_depth``, comes back to the driver.
-    """
-    from pyspark.ml.classification import DecisionTreeClassifier
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
-
-    data = wide.filter(F.col("label").isNotNull())
-    idx = StringIndexer(inputCol="label", outputCol="_y", stringOrderType="alphabetAsc")
-    indexer = idx.fit(data)
-    classes = len(indexer.labels)
-    data = VectorAssembler(inputCols=cols, outputCol="_f").transform(indexer.transform(data))
-    model = DecisionTreeClassifier(featuresCol="_f", labelCol="_y", maxDepth=max_depth,
-                                   maxBins=max_bins, seed=seed).fit(data)
-    inner, leaf_depths, leaf_classes = _parse_tree(model.toDebugString)
-    importances = np.asarray(model.featureImportances.toArray(), dtype=float)
-    shares = np.array([leaf_classes.count(float(c)) for c in range(classes)], dtype=float)
-    shares = shares / max(len(leaf_depths), 1)
-    depths = np.asarray(leaf_depths, dtype=float)
-    return {
-        "nodes": float(inner),
-        "leaves": float(len(leaf_depths)),
-        "leaves_branch_mean": float(depths.mean()) if len(depths) else 0.0,
-        "leaves_branch_sd": float(depths.std(ddof=1)) if len(depths) > 1 else 0.0,
-        "nodes_per_attr": float(inner) / max(len(cols), 1),
-        "leaves_per_class_mean": float(shares.mean()) if classes else 0.0,
-        "leaves_per_class_sd": float(shares.std(ddof=1)) if classes > 1 else 0.0,
-        "var_importance_mean": float(importances.mean()) if len(importances) else 0.0,
-        "var_importance_sd": float(importances.std(ddof=1)) if len(importances) > 1 else 0.0,
-    }
-
-
-def _parse_tree(text: str) -> tuple[int, list[int], list[float]]:
-    """Inner node count, leaf depths and leaf predictions from a tree's text form."""
-    inner = 0
-    depths, preds = [], []
-    base = None
-    for line in text.splitlines()[1:]:
-        stripped = line.lstrip()
-        if not stripped:
-            continue
-        indent = len(line) - len(stripped)
-        if base is None:
-            base = indent
-        depth = indent - base
-        if stripped.startswith("If "):
-            inner += 1
-        elif stripped.startswith("Predict:"):
-            depths.append(depth)
-            preds.append(float(stripped.split(":")[1]))
-    return inner, depths, preds
-
-
-TREE_FEATURES = ["nodes", "leaves", "leaves_branch_mean", "leaves_branch_sd", "nodes_per_attr",
-                 "leaves_per_class_mean", "leaves_per_class_sd", "var_importance_mean",
-                 "var_importance_sd"]
-
-
 class Profile:
     """The intermediate results of profiling a set of tables given in long form.
 
@@ -540,13 +463,15 @@ class Profile:
         return information_summaries(categorical_view(self.imputed, self.n, self.exact),
                                      self.shape)
 
-    def features(self, tree: DataFrame | None = None) -> DataFrame:
+    def tree(self) -> DataFrame:
+        return tree_features(self.imputed)
+
+    def features(self) -> DataFrame:
         """One row per table: ``ds``, ``ok`` and the 50 meta-features in catalog order.
 
         A table wider than ``max_features`` or with no feature left after cleaning is
         not profiled: ``ok`` is false and only its row and feature counts are given.
-        The tree group comes from ``tree`` when given (keyed by ``ds``), else NULL;
-        landmark scores are 0.
+        Landmark scores are 0.
         """
         from metafold.schema import LANDMARK_FEATURES, META_FEATURES
 
@@ -556,12 +481,10 @@ class Profile:
 
         parts = [self.shape.drop("nr_inst"), self.missing(), self.classes(),
                  self.outliers().drop("nr_num"), self.moments(), self.pairwise(),
-                 self.sparsity(), self.information()]
+                 self.sparsity(), self.information(), self.tree()]
         j = materialize(self.n.join(raw_width, "ds"))
         for part in parts:
             j = j.join(materialize(part), "ds", "left")
-        if tree is not None:
-            j = j.join(tree, "ds", "left")
         ok = (F.col("_width") <= self.max_features) & (F.coalesce("nr_attr", F.lit(0.0)) > 0)
         cols = []
         for c in META_FEATURES:
@@ -571,21 +494,7 @@ class Profile:
                 val = F.when(ok, F.col("nr_attr")).otherwise(F.col("_width").cast("double"))
             elif c in LANDMARK_FEATURES:
                 val = F.when(ok, F.lit(0.0))
-            elif c in TREE_FEATURES and tree is None:
-                val = F.lit(None).cast("double")
             else:
                 val = F.when(ok, F.col(c).cast("double"))
             cols.append(val.alias(c))
         return j.select("ds", ok.alias("ok"), *cols)
-
-
-def tree_features(profile: Profile, ds: str, spark_max_depth: int = 12) -> DataFrame:
-    """Tree group of one profiled table as a one-row DataFrame keyed by ``ds``."""
-    wide, cols = numeric_view_wide(profile.imputed, ds)
-    spark = profile.cells.sparkSession
-    if not cols:
-        return spark.createDataFrame([(ds,) + (None,) * len(TREE_FEATURES)],
-                                     ["ds"] + TREE_FEATURES)
-    shape = tree_shape(wide, cols, max_depth=spark_max_depth, seed=profile.seed)
-    schema = "ds string, " + ", ".join(f"{c} double" for c in TREE_FEATURES)
-    return spark.createDataFrame([(ds, *[shape[c] for c in TREE_FEATURES])], schema)

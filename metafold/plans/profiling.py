@@ -155,13 +155,13 @@ def information_summaries(spark: SparkSession, root: str) -> DataFrame:
 def tree_profile(spark: SparkSession, root: str) -> DataFrame:
     """Shape of a decision tree fitted to the cleaned numeric view of the table."""
     p = labelled_profile(spark, root)
-    return prof.tree_features(p, TABLE).drop("ds")
+    return p.tree().drop("ds")
 
 
 def profile_labelled_table(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """All 50 meta-features of the labelled table, with the profiling outcome."""
     p = labelled_profile(spark, root, seed)
-    return p.features(tree=prof.tree_features(p, TABLE))
+    return p.features()
 
 
 # ------------------------------------------------------------------------------------

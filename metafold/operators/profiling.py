@@ -28,6 +28,9 @@ MAX_MISSING_SHARE = 0.9
 CONSTANT_TOLERANCE = 1e-7
 MAX_FEATURES = 10_000
 
+# Column pairs are multiplied in tiles of so many columns, and so many rows of a table in one task.
+TILE, TILE_ROWS = 128, 100_000
+
 
 def _missing(c="x", s="s"):
     return F.col(c).isNull() & F.col(s).isNull()
@@ -241,39 +244,58 @@ def moment_summaries(moments: DataFrame, shape: DataFrame) -> DataFrame:
                                *_summary("var", "_m", "var"))
 
 
-def _gram_partials(batches):
-    """Per partition and table: row count, column sums and X^T X of the numeric view."""
-    acc: dict = {}
-    for pdf in batches:
-        for ds, g in pdf.groupby("ds", sort=False):
-            m = int(g["m"].iloc[0])
-            idx = g["idx"].to_numpy()
-            val = g["val"].to_numpy()
-            lens = np.fromiter((len(a) for a in idx), dtype=np.int64, count=len(idx))
-            x = np.zeros((len(g), m))
-            if lens.sum():
-                rows = np.repeat(np.arange(len(g)), lens)
-                x[rows, np.concatenate(idx).astype(np.int64)] = np.concatenate(val)
-            n0, s0, g0 = acc.get(ds, (0, np.zeros(m), np.zeros((m, m))))
-            acc[ds] = (n0 + len(g), s0 + x.sum(axis=0), g0 + x.T @ x)
-    for ds, (n, s, gram) in acc.items():
-        m = len(s)
-        iu, ju = np.triu_indices(m)
-        parts = [
-            pd.DataFrame({"ds": ds, "i": iu, "j": ju, "v": gram[iu, ju]}),
-            pd.DataFrame({"ds": ds, "i": np.arange(m), "j": -1, "v": s}),
-            pd.DataFrame({"ds": [ds], "i": [-1], "j": [-1], "v": [float(n)]}),
-        ]
-        yield pd.concat(parts, ignore_index=True).astype({"i": "int32", "j": "int32"})
+def _tile_products(batches):
+    """Products of column pairs, one tile of columns and chunk of rows at a time.
+
+    Cells arrive sorted by tile, chunk and row; only the product of one tile is held.
+    """
+    key, held, product = None, None, None
+
+    def add(rows: pd.DataFrame) -> np.ndarray:
+        _, row = np.unique(rows["row_id"], return_inverse=True)
+        left, right = np.zeros((2, row.max() + 1, TILE))
+        a, b = (rows["idx"] // TILE == rows[k] for k in ("i", "j"))
+        column, value = (rows["idx"] % TILE).to_numpy(), rows["v"].to_numpy()
+        left[row[a], column[a]] = value[a]
+        right[row[b], column[b]] = value[b]
+        return left.T @ right
+
+    def pairs(product: np.ndarray) -> pd.DataFrame:
+        ds, i, j, _, m = key
+        left, right = (x.ravel() for x in np.indices((TILE, TILE)))
+        left, right = left + i * TILE, right + j * TILE
+        real = (left < right) & (right < m)
+        return pd.DataFrame({"ds": ds, "i": left[real], "j": right[real], "v": product.ravel()[real]}
+                            ).astype({"i": "int32", "j": "int32"})
+
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        # The last row may go on in the next batch.
+        cut = int(np.argmax(((rows["row_id"] == rows["row_id"].iloc[-1]) & (rows["tile"] == rows["tile"].iloc[-1]))))
+        held, rows = rows.iloc[cut:], rows.iloc[:cut]
+        for _, part in rows.groupby("tile", sort=False):
+            found = tuple(part[["ds", "i", "j", "chunk", "m"]].iloc[0])
+            if found != key:
+                if key is not None:
+                    yield pairs(product)
+                key, product = found, 0.0
+            product = product + add(part)
+    if held is not None and len(held):
+        found = tuple(held[["ds", "i", "j", "chunk", "m"]].iloc[0])
+        if found != key:
+            if key is not None:
+                yield pairs(product)
+            key, product = found, 0.0
+        yield pairs(product + add(held))
 
 
 def pairwise_summaries(imputed: DataFrame, moments_means: DataFrame,
                        shape: DataFrame) -> DataFrame:
     """Mean and deviation of |correlation| and |covariance| over column pairs.
 
-    Each partition sums the centred Gram matrix of its rows with NumPy; the partial sums
-    (one per column pair and partition, independent of the number of rows) are added up
-    by Spark. Numeric columns are centred by their mean; indicator columns stay 0/1.
+    The columns of a table are multiplied tile by tile, each tile and chunk of rows in a place of its
+    own, so no task holds all pairs of a wide table. Numeric columns are centred by their mean;
+    indicator columns stay 0/1.
     """
     num = (imputed.filter(F.col("kind") == NUMERIC).join(moments_means, ["ds", "attr"])
            .select("ds", "row_id", "attr", (F.col("x") - F.col("_mean")).alias("v")))
@@ -281,61 +303,42 @@ def pairwise_summaries(imputed: DataFrame, moments_means: DataFrame,
            .select("ds", "row_id", F.concat_ws("=", "attr", "s").alias("attr"),
                    F.lit(1.0).alias("v")))
     vals = num.unionByName(dum)
-    cols = vals.select("ds", "attr").distinct()
-    cols = (cols.withColumn("idx", (F.row_number().over(
-        Window.partitionBy("ds").orderBy("attr")) - 1).cast("int"))
-        .withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("ds")).cast("int")))
-    rows = (vals.join(cols, ["ds", "attr"])
-            .groupBy("ds", "row_id")
-            .agg(F.first("m").alias("m"),
-                 F.collect_list(F.struct("idx", "v")).alias("_cells"))
-            .select("ds", "m", F.col("_cells.idx").alias("idx"),
-                    F.col("_cells.v").alias("val")))
-    partial = rows.mapInPandas(_gram_partials, "ds string, i int, j int, v double")
-    gram = partial.groupBy("ds", "i", "j").agg(F.sum("v").alias("v"))
-    stats = gram.groupBy("ds").applyInPandas(
-        _pair_statistics, "ds string, _cm double, _cs double, _vm double, _vs double")
-    m = F.col("nr_attr")
+    cols = vals.groupBy("ds", "attr").agg(F.sum("v").alias("sum"), F.sum(F.col("v") * F.col("v")).alias("squares"))
+    from metafold.session import materialize
+
+    cols = materialize(cols.join(shape.select("ds", F.col("nr_inst").alias("n")), "ds")
+                       .withColumn("idx", (F.row_number().over(Window.partitionBy("ds").orderBy("attr")) - 1))
+                       .withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("ds")).cast("int")))
+    block = F.floor(F.col("idx") / TILE).cast("int")
+    tiles = (vals.join(cols.select("ds", "attr", "idx", "m", "n"), ["ds", "attr"])
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.floor((F.col("m") - 1) / TILE).cast("int"))))
+             .select("ds", "row_id", "idx", "m", "v", F.least(block, "other").alias("i"),
+                     F.greatest(block, "other").alias("j"),
+                     F.pmod(F.xxhash64("row_id"), F.ceil(F.col("n") / TILE_ROWS)).cast("int").alias("chunk"))
+             .withColumn("tile", F.xxhash64("ds", "i", "j", "chunk")))
+    products = (tiles.repartition("tile").sortWithinPartitions("tile", "row_id")
+                .mapInPandas(_tile_products, "ds string, i int, j int, v double")
+                .groupBy("ds", "i", "j").agg(F.sum("v").alias("v")))
+    var = (F.col("squares") - F.col("sum") * F.col("sum") / F.col("n")) / (F.col("n") - 1)
+    known = cols.select("ds", "idx", "sum", "n", F.when(F.col("n") > 1, var).alias("var"))
+    first = known.select("ds", F.col("idx").alias("i"), F.col("sum").alias("sum_i"), F.col("var").alias("var_i"), "n")
+    second = known.select("ds", F.col("idx").alias("j"), F.col("sum").alias("sum_j"), F.col("var").alias("var_j"))
+    cov = F.when(F.col("n") > 1, F.abs(F.col("v") - F.col("sum_i") * F.col("sum_j") / F.col("n")) / (F.col("n") - 1))
+    varied = (F.col("var_i") > 0) & (F.col("var_j") > 0)
+    stats = (products.join(first, ["ds", "i"]).join(second, ["ds", "j"])
+             .withColumn("cov", cov).withColumn("cor", F.when(varied, F.col("cov") / F.sqrt(F.col("var_i") * F.col("var_j"))))
+             .groupBy("ds").agg(F.avg("cor").alias("_cm"), F.stddev_samp("cor").alias("_cs"),
+                                F.avg("cov").alias("_vm"), F.stddev_samp("cov").alias("_vs")))
+    m, nan = F.col("nr_attr"), F.lit(float("nan"))
     j = shape.select("ds", "nr_attr").join(stats, "ds", "left")
     return j.select(
         "ds",
-        F.when(m == 1, F.lit(1.0)).otherwise(F.col("_cm")).alias("cor_mean"),
+        F.when(m == 1, F.lit(1.0)).otherwise(F.coalesce("_cm", nan)).alias("cor_mean"),
         F.when(m > 2, F.coalesce("_cs", F.lit(0.0))).otherwise(F.lit(0.0)).alias("cor_sd"),
-        F.when(m == 1, F.lit(0.0)).otherwise(F.col("_vm")).alias("cov_mean"),
+        F.when(m == 1, F.lit(0.0)).otherwise(F.coalesce("_vm", nan)).alias("cov_mean"),
         F.when(m > 2, F.coalesce("_vs", F.lit(0.0))).otherwise(F.lit(0.0)).alias("cov_sd"))
 
 
-def _pair_statistics(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Covariance and correlation summaries of one table from its summed Gram matrix.
-
-    The group holds one value per column pair, so its size depends on the table's width
-    (bounded by the profiling width limit), never on its rows.
-    """
-    ds = pdf["ds"].iloc[0]
-    n = float(pdf.loc[pdf["i"] == -1, "v"].iloc[0])
-    sums = pdf[(pdf["j"] == -1) & (pdf["i"] >= 0)]
-    m = int(sums["i"].max()) + 1 if len(sums) else 0
-    s = np.zeros(m)
-    s[sums["i"].to_numpy()] = sums["v"].to_numpy()
-    g = np.zeros((m, m))
-    tri = pdf[(pdf["i"] >= 0) & (pdf["j"] >= 0)]
-    g[tri["i"].to_numpy(), tri["j"].to_numpy()] = tri["v"].to_numpy()
-    g = np.triu(g) + np.triu(g, 1).T
-    nan = float("nan")
-    if m < 2 or n < 2:
-        return pd.DataFrame({"ds": [ds], "_cm": [nan], "_cs": [nan], "_vm": [nan], "_vs": [nan]})
-    cov = (g - np.outer(s, s) / n) / (n - 1)
-    var = np.diag(cov)
-    iu, ju = np.triu_indices(m, 1)
-    c = np.abs(cov[iu, ju])
-    ok = (var[iu] > 0) & (var[ju] > 0)
-    cor = c[ok] / np.sqrt(var[iu][ok] * var[ju][ok])
-    def sd(a):
-        return float(a.std(ddof=1)) if len(a) > 1 else nan
-    return pd.DataFrame({"ds": [ds], "_cm": [float(cor.mean()) if len(cor) else nan],
-                         "_cs": [sd(cor)], "_vm": [float(c.mean())], "_vs": [sd(c)]})
-
-
 def sparsity_summary(imputed: DataFrame, shape: DataFrame) -> DataFrame:
     """Mean and deviation over features of (n / distinct - 1) / (n - 1)."""
     value = F.coalesce(F.col("x").cast("string"), F.col("s"))

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metafold.llm.storage import read_rows, stored
-from metafold.session import materialize
 
 #: Rows of a shard that are ordered in one task.
 ROWS_PER_SLICE = 1_000_000
@@ -42,15 +41,15 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0,
     Every assignment of rows to slots is equally likely, and shard sizes differ by one row at
     most. Equal rows are dealt one by one like any others. Nulls play no part. An empty
     table gives an empty result. Columns of ``df`` named ``shard`` or ``slot`` are replaced.
-    The driver holds one count per partition and shard only.
+    The driver holds one count per partition and shard only. ``df`` is read more than once and must
+    give the same rows in the same order each time, as stored tables do.
     """
     spark = df.sparkSession
     columns = [c for c in df.columns if c.lower() not in ("shard", "slot")]
-    # The checkpoint freezes partitions and draws: a lost task rereads the same rows.
-    frozen = materialize(df.select(
-        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
-        F.rand(seed).alias("first_draw"), F.rand(seed + 1).alias("second_draw")))
-    counts = {r[0]: r[1] for r in frozen.groupBy(F.spark_partition_id()).count().collect()}
+    # A partition's draws are seeded by the seed plus its number: the two seeds must lie far apart.
+    drawn = df.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
+                      F.rand(seed).alias("first_draw"), F.rand(seed + (1 << 40)).alias("second_draw"))
+    counts = {r[0]: r[1] for r in df.groupBy(F.spark_partition_id()).count().collect()}
     partitions = max(counts, default=0) + 1
     matrix = communication_matrix([counts.get(p, 0) for p in range(partitions)], shards, seed)
     limits = spark.createDataFrame(
@@ -58,7 +57,7 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0,
         "partition int, limits array<bigint>")
 
     # Ids count up within a partition from a multiple of 2**33, in the order just sorted.
-    local = (frozen.sortWithinPartitions("first_draw")
+    local = (drawn.sortWithinPartitions("first_draw")
              .withColumn("id", F.monotonically_increasing_id())
              .select("row", "second_draw", F.shiftright("id", 33).cast("int").alias("partition"),
                      F.col("id").bitwiseAND((1 << 33) - 1).alias("position")))
@@ -66,6 +65,8 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0,
     slices = max(slices, 1 + int(spark.conf.get("spark.sql.shuffle.partitions")) // shards)
     sent = (local.join(F.broadcast(limits), "partition")
             .withColumn("shard", F.size(F.filter("limits", lambda x: x <= F.col("position"))))
+            .withColumn("shard", F.when(F.col("shard") < shards, F.col("shard")).otherwise(
+                F.raise_error(F.lit("a partition has more rows than were counted")).cast("int")))
             .withColumn("slice", F.floor(F.col("second_draw") * slices).cast("int"))
             .select("row", "second_draw", "partition", "position", "shard", "slice"))
     before = (sent.groupBy("shard", "slice").count()

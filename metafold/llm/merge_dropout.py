@@ -25,7 +25,7 @@ from metafold.llm.text_hashing import mix
 
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
-_MOST_SEGMENTS = 1_000_000
+_MOST_SEGMENTS = 250_000
 _MASK = (1 << 64) - 1
 _NEVER = float("inf")
 _LONG_SEGMENT = 48

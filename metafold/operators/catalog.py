@@ -140,13 +140,13 @@ def clamped_feature_values(datasets: DataFrame) -> DataFrame:
     return clamped.unpivot(KEY, META_FEATURES, "feature", "value")
 
 
-def export_profiles(datasets: DataFrame) -> DataFrame:
-    """Profiles of complete tables for modelling: shares in place of some counts.
+def export_profiles(datasets: DataFrame, status: tuple[str, ...] = ("complete",)) -> DataFrame:
+    """Profiles of complete tables (or those of another ``status``) for modelling: shares in place of some counts.
 
     ``nr_num`` and ``nr_cat`` become shares of ``nr_attr``; ``pct_inst_mv`` and
     ``pct_attr_mv`` become fractions; ``pct_missing_values`` stays a percentage.
     """
-    d = distinct_datasets(datasets.filter(F.col("status") == "complete"))
+    d = distinct_datasets(datasets.filter(F.col("status").isin(*status)))
     attr = F.col("nr_attr")
     def share(c):
         return F.when((attr == 0) | attr.isNull(), F.lit(None).cast("double")).otherwise(

@@ -380,3 +380,44 @@ def ablation(model, names: dict, scored: DataFrame, axes: list[Axis]) -> DataFra
         cost = predicted[k]
         del moves[p]
     return spark.createDataFrame(rows, "step int, param string, cost double, gain double")
+
+
+def component_leaderboard(runs: DataFrame, search_space: DataFrame) -> DataFrame:
+    """Classifiers over the tables on which at least two were tried: ``algorithm, tables, mean_rank, wins, mean_gap``.
+
+    ``runs`` are settled. Each classifier counts with its best accuracy per table; equal accuracies share
+    the mean of their ranks.
+    """
+    classifiers = search_space.filter("is_classifier").select("algorithm").distinct()
+    best = (runs.filter((F.col("status") == "complete") & F.col("accuracy").isNotNull() & ~F.isnan("accuracy"))
+            .join(classifiers, "algorithm", "left_semi")
+            .groupBy("schema", "input_dataset", "algorithm").agg(F.max("accuracy").alias("accuracy")))
+    # One row per classifier, so a table's window is no larger than the search space.
+    table = Window.partitionBy("schema", "input_dataset")
+    ties = Window.partitionBy("schema", "input_dataset", "accuracy")
+    ranked = (best.withColumn("tried", F.count(F.lit(1)).over(table)).filter("tried > 1")
+              .withColumn("top", F.max("accuracy").over(table))
+              .withColumn("rank", F.rank().over(table.orderBy(F.desc("accuracy")))
+                          + (F.count(F.lit(1)).over(ties) - 1) / 2))
+    return ranked.groupBy("algorithm").agg(
+        F.count(F.lit(1)).alias("tables"), F.avg("rank").alias("mean_rank"),
+        F.count_if(F.col("accuracy") == F.col("top")).alias("wins"),
+        F.avg(F.col("top") - F.col("accuracy")).alias("mean_gap"))
+
+
+def failure_causes(runs: DataFrame) -> DataFrame:
+    """Failed runs by the last line of their error text, with numbers as ``#``.
+
+    ``runs`` are settled. Returns ``algorithm, cause, failures, tables, share`` of the component's ended runs
+    and ``lost_hours``.
+    """
+    lines = F.filter(F.transform(F.split("error_message", "\n"), lambda x: F.btrim(x, F.lit(" \t\r"))), lambda x: x != "")
+    cause = F.coalesce(F.regexp_replace(F.try_element_at(lines, F.lit(-1)), "[0-9]+", "#"), F.lit("unknown"))
+    seconds = F.unix_micros(F.col("end_time").cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp"))
+    ended = runs.filter(F.col("status").isin("complete", "errored")).groupBy("algorithm").agg(
+        F.count(F.lit(1)).alias("ended"))
+    found = runs.filter("status = 'errored'").groupBy("algorithm", cause.alias("cause")).agg(
+        F.count(F.lit(1)).alias("failures"), F.countDistinct("schema", "input_dataset").alias("tables"),
+        F.coalesce(F.sum(F.when(seconds >= 0, seconds)) / 3.6e9, F.lit(0.0)).alias("lost_hours"))
+    return found.join(ended, "algorithm").select(
+        "algorithm", "cause", "failures", "tables", (F.col("failures") / F.col("ended")).alias("share"), "lost_hours")

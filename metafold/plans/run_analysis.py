@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metafold.operators import run_analysis as ra
-from metafold.operators.catalog import KEY
+from metafold.operators.catalog import KEY, settle_runs
+from metafold.plans.catalog import SETTLED_RUNS_CTE
 from metafold.session import materialize, new_output_path
 from metafold.sources.tables import read_table
 
@@ -149,3 +150,36 @@ SELECT schema, id, 1 - accuracy AS cost,
 SVC_COST_TRAJECTORY_SQL = f"""{_svc_runs()}
 SELECT schema, id, row_number() OVER (ORDER BY accuracy, schema, id) AS wallclock_time,
   1 - accuracy AS cost, 42 AS cpu_time, 1 AS evaluations FROM svc"""
+
+
+def component_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Rank the classifiers over all catalog tables."""
+    return ra.component_leaderboard(settle_runs(read_table(spark, root, "runs")), read_table(spark, root, "search_space"))
+
+
+def run_failure_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Why runs fail, per component."""
+    return ra.failure_causes(settle_runs(read_table(spark, root, "runs")))
+
+
+# Reference SQL (DuckDB) for the two reports above, over the view ``settled``.
+CLASSIFIER_RANKS_SQL = f"""WITH {SETTLED_RUNS_CTE},
+best AS (SELECT schema, input_dataset, algorithm, max(accuracy) AS accuracy FROM settled
+  WHERE status = 'complete' AND accuracy IS NOT NULL AND NOT isnan(accuracy)
+    AND algorithm IN (SELECT algorithm FROM search_space WHERE is_classifier) GROUP BY ALL),
+pairs AS (SELECT a.*, count(*) AS others, count(*) FILTER (WHERE b.accuracy > a.accuracy) AS above,
+    count(*) FILTER (WHERE b.accuracy = a.accuracy) AS level, max(greatest(a.accuracy, b.accuracy)) AS top
+  FROM best a JOIN best b ON a.schema = b.schema AND a.input_dataset = b.input_dataset AND a.algorithm <> b.algorithm
+  GROUP BY ALL)
+SELECT algorithm, count(*) AS tables, avg(1 + above + level / 2) AS mean_rank,
+  count(*) FILTER (WHERE above = 0) AS wins, avg(top - accuracy) AS mean_gap FROM pairs GROUP BY algorithm"""
+
+FAILURE_CAUSES_SQL = f"""WITH {SETTLED_RUNS_CTE},
+ended AS (SELECT algorithm, count(*) AS n FROM settled WHERE status IN ('complete', 'errored') GROUP BY algorithm),
+failed AS (SELECT *, coalesce(regexp_replace(list_filter(list_transform(string_split(error_message, chr(10)),
+    lambda x: trim(x, ' ' || chr(9) || chr(13))), lambda x: x <> '')[-1], '[0-9]+', '#', 'g'), 'unknown') AS cause
+  FROM settled WHERE status = 'errored')
+SELECT algorithm, cause, count(*) AS failures, count(DISTINCT (schema, input_dataset)) AS tables,
+  count(*) / any_value(n) AS share,
+  coalesce(sum(epoch_us(end_time) - epoch_us(start_time)) FILTER (WHERE end_time >= start_time), 0) / 3.6e9 AS lost_hours
+FROM failed JOIN ended USING (algorithm) GROUP BY algorithm, cause"""

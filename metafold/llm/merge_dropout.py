@@ -31,6 +31,10 @@ _NEVER = float("inf")
 _LONG_SEGMENT = 48
 _ALWAYS = 1 << 62
 
+#: Blanks become U+2581. Where a text has that letter itself, this half of a pair, which no text
+#: can hold, stands for it, and it is spelled in bytes.
+_OWN_MARK = "\udfff"
+
 
 def tokenizer_model(folder: str | None = None) -> bytes:
     """The tokenizer's model, read where the job starts and sent along with the tasks."""
@@ -88,7 +92,7 @@ class PieceTable:
         found: list[int] = []
         for s in symbols:
             k = self.ids.get(s)
-            found += [k] if k is not None else [self.bytes[b] for b in s.encode()]
+            found += [k] if k is not None else [self.bytes[b] for b in s.replace(_OWN_MARK, "▁").encode()]
         return np.array(found, "<i4").tobytes()
 
     def _join_long(self, segment: str, dropout: float, key: int) -> list[str]:
@@ -211,7 +215,7 @@ _ODD_BLANKS = re.compile(r"▁▁|▁\n|▁\Z|\n\Z")
 
 def split_segments(text: str) -> list[str]:
     """Cut a text where no piece of the model can reach across."""
-    text = "▁" + text.replace(" ", "▁")
+    text = "▁" + text.replace("▁", _OWN_MARK).replace(" ", "▁")
     if _ODD_BLANKS.search(text):
         return re.findall(r"▁+[^▁\n]*|[^▁\n]+|\n", text)
     return text.replace("\n", " \n ").replace("▁", " ▁").split(" ")[1:]

@@ -18,8 +18,13 @@ from pyspark.sql import functions as F
 from metafold.llm.components import connected_components
 from metafold.llm.storage import read_rows, small_side, stored
 
-#: Pivots are this many vectors drawn by hash; each vector is listed under its nearest ones.
-PIVOTS, LISTED, LEAST_SHARED = 256, 10, 2
+#: There are at least FEWEST pivots; more vectors have more, so that lists grow slower than the table.
+#: Each vector is listed under its nearest ones.
+FEWEST, MOST, LISTED, LEAST_SHARED = 256, 8192, 10, 2
+
+#: Pivots are vectors drawn by hash, none this close to another. A large family of near copies then
+#: holds one pivot at most, and all its members see the other pivots in about the same order.
+PIVOTS_APART = 0.9
 
 #: Longer lists are cut into parts that meet pair by pair, each in a group of its own.
 LIST_PART = 2048
@@ -30,6 +35,17 @@ def _unit(vectors) -> np.ndarray:
     return x / np.sqrt((x ** 2).sum(axis=1, keepdims=True))
 
 
+def _choose_pivots(drawn: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` of the drawn unit vectors that are apart; random directions fill up."""
+    pivots, found = np.zeros((count, drawn.shape[1])), 0
+    for vector in drawn:
+        if found < count and (found == 0 or (pivots[:found] @ vector).max() < PIVOTS_APART):
+            pivots[found] = vector
+            found += 1
+    pivots[found:] = np.random.default_rng(count).normal(size=(count - found, drawn.shape[1]))
+    return _unit(pivots)
+
+
 def _describe(pivots: dict[int, np.ndarray]):
     """Numbers of a vector's nearest pivots, in rising order."""
     def run(column: pd.Series) -> pd.Series:
@@ -62,20 +78,22 @@ def _forest(pairs: np.ndarray) -> list[tuple[int, int]]:
 def _link_list(rows: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
     """Link the vectors of one list, or of two parts of a list."""
     pivot, i, j = (int(rows[c].iloc[0]) for c in ("pivot", "i", "j"))
-    shown = np.zeros((len(rows), PIVOTS), np.float32)
-    np.put_along_axis(shown, np.stack(rows["pivots"]), 1, axis=1)
+    names, at = np.unique(np.stack(rows["pivots"]), return_inverse=True)
+    shown = np.zeros((len(rows), len(names)), np.float32)
+    np.put_along_axis(shown, at.reshape(len(rows), -1), 1, axis=1)
     ids, copies, units = rows["vec_id"].to_numpy(), rows["copies"].to_numpy(), _unit(rows["embedding"])
     part = rows["part"].to_numpy()
     left, right = np.flatnonzero(part == i), np.flatnonzero(part == j)
-    shared = shown[left] @ shown[right].T
-    earlier = shown[left, :pivot] @ shown[right, :pivot].T
-    a, b = np.nonzero((shared >= LEAST_SHARED) & (earlier == 0))
-    a, b = left[a], right[b]
+    first = np.searchsorted(names, pivot)
+    a, b = np.nonzero((shown[left] @ shown[right].T >= LEAST_SHARED)
+                      & (shown[left, :first] @ shown[right, :first].T == 0))
+    if 16 * len(a) > len(left) * len(right):  # a dense list: multiply it as a whole
+        close = (units[left] @ units[right].T)[a, b] >= least_cosine
+    else:
+        close = np.einsum("ij,ij->i", units[left[a]], units[right[b]]) >= least_cosine
+    a, b = left[a[close]], right[b[close]]
     if i == j:
         a, b = a[a < b], b[a < b]
-    close = np.concatenate([np.einsum("ij,ij->i", units[a[k:k + 65536]], units[b[k:k + 65536]])
-                            for k in range(0, len(a), 65536)] or [np.zeros(0)]) >= least_cosine
-    a, b = a[close], b[close]
     links = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
     linked = np.flatnonzero(links)
     forest = np.array(_forest(np.stack([ids[a], ids[b]], axis=1)), np.int64).reshape(-1, 2)
@@ -120,11 +138,10 @@ def link_near_copies(vectors: DataFrame, least_cosine: float = 0.98) -> DataFram
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("vec_id", "embedding", "label")).alias("row"))
         .select("same", "copies", "row.*", F.size("row.embedding").alias("size")), "vector_classes")
     pivots: dict[int, np.ndarray] = {}
-    for size, in classes.select("size").distinct().collect():
-        drawn = classes.where(F.col("size") == size).orderBy(F.xxhash64("same")).limit(PIVOTS).collect()
-        points = _unit([r.embedding for r in drawn])
-        spare = np.random.default_rng(size).normal(size=(PIVOTS - len(points), size))
-        pivots[size] = np.concatenate([points, spare])
+    for size, rows in classes.groupBy("size").count().collect():
+        count = min(max(FEWEST, 2 * int(rows ** 0.5)), MOST)
+        drawn = classes.where(F.col("size") == size).orderBy(F.xxhash64("same")).limit(4 * count).collect()
+        pivots[size] = _choose_pivots(_unit([r.embedding for r in drawn]), count)
     listed = stored(classes.withColumn("pivots", F.pandas_udf(_describe(pivots), "array<int>")("embedding"))
                     .drop("same"), "described_vectors")
     entries = listed.select("*", F.explode("pivots").alias("pivot"))

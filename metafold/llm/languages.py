@@ -62,8 +62,8 @@ def learn_languages(examples: DataFrame, per_language: int = EXAMPLES_PER_LANGUA
                     seed: int = 5) -> tuple[list[str], np.ndarray]:
     """Languages and their trigram log-likelihoods, from ``examples`` (text, lang).
 
-    Learns from about ``per_language`` texts of each language, drawn by hash; rows without text
-    or lang are left out. The driver gets one row of BUCKETS numbers per language.
+    Learns from about ``per_language`` rows of each language, drawn one by one, so that a text that fills
+    most rows is neither lost nor all there is; rows without text or lang are left out. The driver gets one row of BUCKETS numbers per language.
     """
     examples = examples.where("text is not null and lang is not null").select("text", "lang")
     sizes = {r[0]: r[1] for r in examples.groupBy("lang").count().collect()}
@@ -71,7 +71,7 @@ def learn_languages(examples: DataFrame, per_language: int = EXAMPLES_PER_LANGUA
     if not names:
         return [], np.zeros((BUCKETS, 0), np.float32)
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
-    drawn = examples.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    drawn = examples.where(F.rand(seed) < share[F.col("lang")])
     counts = np.full((BUCKETS, len(names)), 0.5)
     for language, bucket, n in (drawn.mapInArrow(_count(names), "language bigint, bucket bigint, n bigint")
                                 .groupBy("language", "bucket").agg(F.sum("n")).collect()):

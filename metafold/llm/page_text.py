@@ -12,6 +12,7 @@ with a mark, and left out only if what it holds is slight or mostly links.
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -123,6 +124,11 @@ def _kept_marks(marks: list[tuple[int, str, bool | None]], blocks) -> list[bool]
     return kept
 
 
+def _path(outer: str, step: str) -> str:
+    """A name of fixed length for a path, so that deep nesting takes no more memory."""
+    return blake2b(f"{outer}>{step}".encode(errors="replace"), digest_size=12).hexdigest()
+
+
 def read_page(html: str) -> tuple[list[tuple[str, int, str]], list[tuple[int, str, float, str]]]:
     """Containers as (path, parent, tag) and text blocks as (container, text, share outside links, tag)."""
     containers, blocks = [("", -1, "")], []
@@ -181,7 +187,7 @@ def read_page(html: str) -> tuple[list[tuple[str, int, str]], list[tuple[int, st
                 marks.append((mark, _step(tag, attributes), strong))
                 mark = len(marks) - 1
             if tag in _CONTAINERS:
-                containers.append((f"{containers[parent][0]}>{_step(tag, attributes)}", parent, tag))
+                containers.append((_path(containers[parent][0], _step(tag, attributes)), parent, tag))
                 stack.append((tag, len(containers) - 1, skip, in_article or tag in ("article", "main"), mark))
             elif skip and not stack[-1][2] or mark != stack[-1][4]:
                 stack.append((tag, parent, skip, in_article, mark))

@@ -26,3 +26,12 @@ def test_repeated_and_missing_ids_are_decided_row_by_row(spark, small):
     added = spark.createDataFrame([(None, dropped), (-5, dropped), (-5, "A clean text.")], "doc_id long, text string")
     left = drop_toxic(spark, docs.unionByName(added, allowMissingColumns=True), small).where("doc_id is null or doc_id = -5")
     assert [r.text for r in left.collect()] == ["A clean text."]
+
+
+def test_own_column_named_like_the_row_numbers_is_left_alone(spark):
+    text = "one two three four five six seven eight"
+    docs = spark.createDataFrame([(1, text, None), (2, text, None), (3, "Another text.", None)],
+                                 "doc_id long, text string, row_number long")
+    once = keep_one_of_each_group(spark, docs, "")
+    twice = keep_one_of_each_group(spark, once, "")
+    assert [r.doc_id for r in twice.orderBy("doc_id").collect()] == [1, 3] and once.columns == twice.columns

@@ -143,3 +143,20 @@ def test_near_copies_are_found_within_labels(spark):
     assert 0.9 * links.sum() <= found <= links.sum()
     assert all(got[k].n_links == 0 and got[k].kept for k in range(400, 404))
     assert all(r.kept == (r.component_id == r.vec_id) and r.component_id <= r.vec_id for r in got.values())
+
+
+def test_near_copies_of_a_family_with_half_of_all_rows_are_found(spark):
+    draw, n = np.random.default_rng(1), 1600
+    x = draw.normal(size=(n, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[:n // 2] = x[0] + x[:n // 2] * 0.12
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum() - n
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(x)],
+                                  "vec_id long, embedding array<double>, label int")
+    found = link_near_copies(table).agg(F.sum("n_links")).first()[0]
+    assert links > n * n / 5 and 0.95 * links <= found <= links
+
+
+def test_deeply_nested_page_keeps_its_text(spark):
+    assert _main_text(spark, "<div>" * 20_000 + "<p>Far inside.</p>") == ["Far inside."]

@@ -20,23 +20,35 @@ from metafold.llm.toxicity import index_examples, score_toxicity
 #: Documents at or above this toxicity go, as do those whose main language has less of the words.
 MOST_TOXIC, LEAST_LANGUAGE_SHARE = 0.5, 0.5
 
-ROW = "row_number"
+#: Marks the column of row numbers, which documents may have a column named like.
+_MARK = {"numbers_rows": True}
+
+
+def _row_column(docs: DataFrame) -> str | None:
+    return next((f.name for f in docs.schema if f.metadata == _MARK), None)
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """``docs`` with a unique number for each row, stored so that it never changes."""
-    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    if _row_column(docs):
+        return docs
+    name, taken = "row_number", {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id().alias(name, metadata=_MARK)), "numbered")
 
 
 def _by_row(docs: DataFrame) -> DataFrame:
     """``docs`` with the row's number in place of its doc_id, as the operators' id."""
-    return docs.withColumn("doc_id", F.col(ROW))
+    return docs.withColumn("doc_id", F.col(_row_column(docs)))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rejected rows, which are a narrow table with their numbers as doc_id."""
-    numbers = stored(rejected.select(F.col("doc_id").alias(ROW)), "rejected")
-    return docs.join(small_side(numbers), ROW, "left_anti").select(docs.columns)
+    row = _row_column(docs)
+    numbers = stored(rejected.select(F.col("doc_id").alias(row)), "rejected")
+    kept = docs.join(small_side(numbers), row, "left_anti")
+    return kept.select(*[F.col(c).alias(c, metadata=_MARK) if c == row else c for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

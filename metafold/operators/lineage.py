@@ -206,38 +206,105 @@ def path_run_ids(paths: DataFrame) -> DataFrame:
     return paths.select("schema", F.transform("steps", lambda s: s["id"]).alias("runs"))
 
 
-def path_performance(paths: DataFrame) -> DataFrame:
+def _steps_on_full_paths(datasets: DataFrame, runs: DataFrame, max_depth: int | None) -> DataFrame:
+    """Complete runs with each position that they take on a full-length path.
+
+    A table knows as bits how many runs can lead to it from a root table, and how many can follow on
+    it. Both are passed along the edges, so the work grows with the edges and not with the paths.
+    """
+    runs = runs.filter(F.col("status") == "complete")
+    depths = _path_depths(datasets, max_depth)
+    levels = int(depths.agg(F.max("_D")).first()[0] or 0)
+    if levels > 62:
+        raise ValueError("paths may have 62 runs at most")
+    edges = materialize(runs.select("schema", F.col("input_dataset").alias("_from"),
+                                    F.col("output_dataset").alias("_to")).distinct())
+    roots = (distinct_datasets(datasets.select("schema", "id", "depth")).filter(F.col("depth") == 0)
+             .select("schema", "id", F.lit(1).cast("long").alias("_bits")))
+    before, after = roots, edges.select("schema", F.col("_from").alias("id"), F.lit(2).cast("long").alias("_bits")).distinct()
+    open_ended = after
+    for _ in range(1, levels):
+        led = before.withColumnRenamed("id", "_from").join(edges, ["schema", "_from"])
+        before = (led.select("schema", F.col("_to").alias("id"), F.shiftleft("_bits", 1).alias("_bits")).union(roots)
+                  .groupBy("schema", "id").agg(F.bit_or("_bits").alias("_bits")))
+        followed = after.withColumnRenamed("id", "_to").join(edges, ["schema", "_to"])
+        after = (followed.select("schema", F.col("_from").alias("id"), F.shiftleft("_bits", 1).alias("_bits"))
+                 .union(open_ended).groupBy("schema", "id").agg(F.bit_or("_bits").alias("_bits")))
+    before = before.select("schema", F.col("id").alias("input_dataset"), F.col("_bits").alias("_before"))
+    after = after.select("schema", F.col("id").alias("output_dataset"), F.col("_bits").alias("_after"))
+    # Any run can be the last of a path, even one without an output.
+    can_follow = F.coalesce("_after", F.lit(0)).bitwiseOR(F.lit(1))
+    positions = F.filter(F.sequence(F.lit(0), F.col("_D") - 1), lambda p: (F.getbit("_before", p) == 1)
+                         & (F.getbit(can_follow, F.col("_D") - 1 - p) == 1))
+    return (runs.join(depths.filter("_D > 0"), "schema").join(before, ["schema", "input_dataset"])
+            .join(after, ["schema", "output_dataset"], "left")
+            .select("schema", F.explode(positions).alias("position"), "input_dataset", "output_dataset", "algorithm",
+                    *RUN_METRICS))
+
+
+def path_performance(datasets: DataFrame, runs: DataFrame, max_depth: int | None = None,
+                     settled: bool = False) -> DataFrame:
     """Mean and variance of the metrics credited to each table, algorithm and distance.
 
-    For every position p of a path and every scored run q at or after it, q's metrics
-    are credited to ``(schema, input of p, algorithm of p, q - p + 1)``. Within a key and
-    position only distinct metric tuples count, so the same run reached by many paths
-    counts once. A key appears once per position. Variance is the sample variance, 0
-    when undefined.
+    Paths are those of :func:`full_length_paths`, but none is listed. For every position p of a path and
+    every scored run q at or after it, q's metrics are credited to ``(schema, input of p, algorithm of p,
+    q - p + 1)``. Within a key and position only distinct metric tuples count, so the same run
+    reached by many paths counts once. A key appears once per position. Variance is the sample
+    variance, 0 when undefined.
     """
-    n = F.size("steps")
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda p: F.transform(F.sequence(p, n - 1),
-                              lambda q: F.struct(p.alias("p"), q.alias("q")))))
-    credited = (paths.select("schema", "steps", F.explode(pairs).alias("_pq"))
-                .select("schema",
-                        F.col("_pq.p").alias("position"),
-                        F.element_at("steps", F.col("_pq.p") + 1).alias("_from"),
-                        F.element_at("steps", F.col("_pq.q") + 1).alias("_to"),
-                        (F.col("_pq.q") - F.col("_pq.p") + 1).cast("int").alias("depth"))
-                .filter(F.col("_to.accuracy").isNotNull())
-                .select("schema", F.col("_from.input_dataset").alias("ds"),
-                        F.col("_from.algorithm").alias("algo"), "depth", "position",
-                        *[F.col(f"_to.{m}").alias(m) for m in RUN_METRICS])
-                .distinct())
+    steps = materialize(_steps_on_full_paths(datasets, runs if settled else settle_runs(runs), max_depth))
+    longest = steps.agg(F.max("position")).first()[0] or 0
+    key = ["schema", "ds", "algo", "position"]
+    reached = steps.select("schema", F.col("input_dataset").alias("ds"), F.col("algorithm").alias("algo"), "position",
+                           F.lit(1).alias("depth"), F.col("output_dataset").alias("_at"), *RUN_METRICS)
+    credited = reached
+    for depth in range(2, longest + 2):
+        # Where the runs so far have led; how they got there no longer matters.
+        here = reached.select(*key, "_at").distinct().withColumn("_next", F.col("position") + depth - 1)
+        following = steps.select("schema", F.col("position").alias("_next"), F.col("input_dataset").alias("_at"),
+                                 "output_dataset", *RUN_METRICS)
+        reached = materialize(here.join(following, ["schema", "_next", "_at"]).select(
+            *key, F.lit(depth).alias("depth"), F.col("output_dataset").alias("_at"), *RUN_METRICS).distinct())
+        credited = credited.unionByName(reached)
     aggs = []
     for m in RUN_METRICS:
         name = PERFORMANCE_METRICS[m]
         aggs += [F.avg(m).alias(name),
                  F.coalesce(F.var_samp(m), F.lit(0.0)).alias(f"{name}_var")]
-    return (credited.groupBy("schema", "ds", "algo", "depth", "position").agg(*aggs)
-            .drop("position"))
+    return (credited.filter(F.col("accuracy").isNotNull()).drop("_at").distinct()
+            .groupBy("schema", "ds", "algo", "depth", "position").agg(*aggs).drop("position"))
+
+
+def table_origins(datasets: DataFrame, runs: DataFrame) -> DataFrame:
+    """How each catalog table was made: ``schema, id, root, steps, path, components``.
+
+    That is the shortest chain of complete runs from a table of depth 0; among equally short ones the
+    smallest run id at the first difference decides. ``path`` has the run ids and ``components`` the
+    algorithms, joined by ``->``. Tables that no chain reaches have NULLs. Each table is visited once,
+    at its distance from the roots, so cycles end.
+    """
+    tables = distinct_datasets(datasets.select("schema", "id", "depth"))
+    edges = materialize(settle_runs(runs.select("schema", "id", "status", "input_dataset", "output_dataset", "algorithm"))
+                        .filter("status = 'complete' and output_dataset is not null")
+                        .select("schema", F.col("input_dataset").alias("_from"), F.col("output_dataset").alias("_to"),
+                                F.col("id").alias("_run"), "algorithm"))
+    newest = materialize(tables.filter("depth = 0").select(
+        "schema", "id", F.col("id").alias("root"), F.array().cast("array<bigint>").alias("_runs"),
+        F.array().cast("array<string>").alias("_names")))
+    reached = newest
+    while not newest.isEmpty():
+        chains = (newest.withColumnRenamed("id", "_from").join(edges, ["schema", "_from"])
+                  .join(reached.select("schema", F.col("id").alias("_to")), ["schema", "_to"], "left_anti")
+                  .select("schema", F.col("_to").alias("id"), F.struct(
+                      F.concat("_runs", F.array("_run")).alias("_runs"),
+                      F.concat("_names", F.array("algorithm")).alias("_names"), "root").alias("_best")))
+        newest = materialize(chains.groupBy("schema", "id").agg(F.min("_best").alias("_best"))
+                             .select("schema", "id", "_best.root", "_best._runs", "_best._names"))
+        reached = materialize(reached.unionByName(newest))
+    return tables.join(reached, KEY, "left").select(
+        *KEY, "root", F.when(F.col("root").isNotNull(), F.size("_runs")).alias("steps"),
+        F.when(F.col("root").isNotNull(), F.array_join(F.col("_runs").cast("array<string>"), "->")).alias("path"),
+        F.when(F.col("root").isNotNull(), F.array_join("_names", "->", "")).alias("components"))
 
 
 def descendant_paths(runs: DataFrame, starts: DataFrame, max_steps: int = 4,

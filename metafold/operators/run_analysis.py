@@ -22,6 +22,7 @@ from metafold.functions.columns import number_as_written
 from metafold.functions.random import uniform
 from metafold.operators.catalog import KEY, settle_runs
 from metafold.operators.search import numeric_bounds
+from metafold.session import materialize
 
 
 def algorithm_runs(runs: DataFrame, algorithm: str = "libsvm_svc") -> DataFrame:
@@ -405,6 +406,56 @@ def component_leaderboard(runs: DataFrame, search_space: DataFrame) -> DataFrame
         F.avg(F.col("top") - F.col("accuracy")).alias("mean_gap"))
 
 
+def _best_accuracies(runs: DataFrame) -> DataFrame:
+    """Best accuracy of each component on each table, over complete runs."""
+    return (runs.filter((F.col("status") == "complete") & F.col("accuracy").isNotNull() & ~F.isnan("accuracy"))
+            .groupBy("schema", "input_dataset", "algorithm").agg(F.max("accuracy").alias("accuracy")))
+
+
+def preprocessor_benefit(runs: DataFrame, search_space: DataFrame) -> DataFrame:
+    """What preprocessors do for classifiers: ``preprocessor, classifier, comparisons, improved, mean_gain``.
+
+    ``runs`` are settled. A classifier's best accuracy on a table is compared with its best one on the
+    table that a preprocessor made of it. Repeated runs of a step count once.
+    """
+    kinds = search_space.select("algorithm", "is_classifier").distinct()
+    steps = (runs.filter("status = 'complete' and output_dataset <> input_dataset")
+             .join(F.broadcast(kinds.filter("not is_classifier")), "algorithm", "left_semi")
+             .select("schema", "input_dataset", "output_dataset", F.col("algorithm").alias("preprocessor")).distinct())
+    best = _best_accuracies(runs.join(F.broadcast(kinds.filter("is_classifier")), "algorithm", "left_semi"))
+    before = best.select("schema", "input_dataset", F.col("algorithm").alias("classifier"), F.col("accuracy").alias("before"))
+    after = best.select("schema", F.col("input_dataset").alias("output_dataset"), F.col("algorithm").alias("classifier"), "accuracy")
+    return (steps.join(before, ["schema", "input_dataset"]).join(after, ["schema", "output_dataset", "classifier"])
+            .groupBy("preprocessor", "classifier").agg(
+                F.count(F.lit(1)).alias("comparisons"), F.count_if(F.col("accuracy") > F.col("before")).alias("improved"),
+                F.avg(F.col("accuracy") - F.col("before")).alias("mean_gain")))
+
+
+def default_sweep(runs: DataFrame, search_space: DataFrame) -> DataFrame:
+    """Classifiers in the order in which to try them: ``position, algorithm, mean_best, tables``.
+
+    ``runs`` are settled. Each next classifier is the one that raises the tables' best accuracy so far the
+    most, in total; a table without it counts 0, and ties go to the smaller name. Sums are exact
+    decimals. ``mean_best`` is the mean of the best accuracies up to a position, ``tables`` the number
+    of tables with a run of the classifier. One row per table is kept, with a column per classifier.
+    """
+    classifiers = search_space.filter("is_classifier").select("algorithm").distinct()
+    best = materialize(_best_accuracies(runs.filter("accuracy between 0 and 1"))
+                       .join(F.broadcast(classifiers), "algorithm", "left_semi")
+                       .withColumn("accuracy", F.col("accuracy").cast("decimal(11,10)")))
+    tried = {r["algorithm"]: r["count"] for r in best.groupBy("algorithm").count().collect()}
+    names = sorted(tried)
+    columns = {name: F.coalesce(F.col(f"`{name}`"), F.lit(0).cast("decimal(11,10)")) for name in names}
+    wide = materialize(best.groupBy("schema", "input_dataset").pivot("algorithm", names or [""]).agg(F.max("accuracy")))
+    tables, order = wide.count(), []
+    while len(order) < len(names):
+        worth = wide.agg(*[F.sum(F.greatest(F.lit(0).cast("decimal(11,10)"), *[columns[x] for x in [*(o[1] for o in order), name]]))
+                           .alias(name) for name in names if name not in {o[1] for o in order}]).first().asDict()
+        name = min(worth, key=lambda x: (-worth[x], x))
+        order.append((len(order) + 1, name, float(worth[name] / tables), tried[name]))
+    return runs.sparkSession.createDataFrame(order, "position int, algorithm string, mean_best double, tables bigint")
+
+
 def failure_causes(runs: DataFrame) -> DataFrame:
     """Failed runs by the last line of their error text, with numbers as ``#``.
 

@@ -92,7 +92,12 @@ def full_length_paths(spark: SparkSession, root: str, max_depth: int | None = No
 
 def path_performance(spark: SparkSession, root: str) -> DataFrame:
     datasets, runs = _tables(spark, root)
-    return lin.path_performance(lin.full_length_paths(datasets, runs))
+    return lin.path_performance(datasets, runs)
+
+
+def trace_table_origins(spark: SparkSession, root: str) -> DataFrame:
+    """The shortest chain of runs from a root table to each catalog table."""
+    return lin.table_origins(*_tables(spark, root))
 
 
 def chain_performance(datasets: DataFrame, runs: DataFrame) -> DataFrame:
@@ -105,7 +110,7 @@ def chain_performance(datasets: DataFrame, runs: DataFrame) -> DataFrame:
     # optimizer; the export needs none of the long text columns, so drop them first.
     d, r = lin.clean_catalog(datasets, runs.select(*lin.CLEANED_RUN_COLUMNS))
     d, r = materialize(d), materialize(r)
-    return lin.path_performance(lin.full_length_paths(d, r, settled=True))
+    return lin.path_performance(d, r, settled=True)
 
 
 def export_chain_performance(spark: SparkSession, root: str) -> DataFrame:

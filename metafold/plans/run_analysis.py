@@ -162,7 +162,17 @@ def run_failure_causes(spark: SparkSession, root: str) -> DataFrame:
     return ra.failure_causes(settle_runs(read_table(spark, root, "runs")))
 
 
-# Reference SQL (DuckDB) for the two reports above, over the view ``settled``.
+def preprocessor_benefit(spark: SparkSession, root: str) -> DataFrame:
+    """Which preprocessors help which classifiers."""
+    return ra.preprocessor_benefit(settle_runs(read_table(spark, root, "runs")), read_table(spark, root, "search_space"))
+
+
+def plan_default_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """The order in which to try the classifiers on a new table."""
+    return ra.default_sweep(settle_runs(read_table(spark, root, "runs")), read_table(spark, root, "search_space"))
+
+
+# Reference SQL (DuckDB) for the reports above, over the view ``settled``.
 CLASSIFIER_RANKS_SQL = f"""WITH {SETTLED_RUNS_CTE},
 best AS (SELECT schema, input_dataset, algorithm, max(accuracy) AS accuracy FROM settled
   WHERE status = 'complete' AND accuracy IS NOT NULL AND NOT isnan(accuracy)
@@ -183,3 +193,16 @@ SELECT algorithm, cause, count(*) AS failures, count(DISTINCT (schema, input_dat
   count(*) / any_value(n) AS share,
   coalesce(sum(epoch_us(end_time) - epoch_us(start_time)) FILTER (WHERE end_time >= start_time), 0) / 3.6e9 AS lost_hours
 FROM failed JOIN ended USING (algorithm) GROUP BY algorithm, cause"""
+
+
+PREPROCESSOR_GAINS_SQL = f"""WITH {SETTLED_RUNS_CTE},
+done AS (SELECT * FROM settled WHERE status = 'complete'),
+best AS (SELECT schema, input_dataset AS t, algorithm, max(accuracy) AS accuracy FROM done
+  WHERE accuracy IS NOT NULL AND NOT isnan(accuracy)
+    AND algorithm IN (SELECT algorithm FROM search_space WHERE is_classifier) GROUP BY ALL),
+steps AS (SELECT DISTINCT schema, input_dataset AS a, output_dataset AS b, algorithm FROM done
+  WHERE output_dataset <> input_dataset AND algorithm IN (SELECT algorithm FROM search_space WHERE NOT is_classifier))
+SELECT s.algorithm AS preprocessor, x.algorithm AS classifier, count(*) AS comparisons,
+  count(*) FILTER (WHERE y.accuracy > x.accuracy) AS improved, avg(y.accuracy - x.accuracy) AS mean_gain
+FROM steps s JOIN best x ON x.schema = s.schema AND x.t = s.a
+JOIN best y ON y.schema = s.schema AND y.t = s.b AND y.algorithm = x.algorithm GROUP BY ALL"""

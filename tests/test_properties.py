@@ -16,6 +16,7 @@ from metafold.operators import evaluation as ev
 from metafold.operators import lineage as lin
 from metafold.operators import mining as mine
 from metafold.operators import registry as reg
+from metafold.operators import run_analysis as ra
 from metafold.plans import evaluation as pev
 from metafold.plans import profiling as pprof
 from metafold.schema import META_FEATURES
@@ -67,10 +68,69 @@ def test_full_length_paths_and_performance_on_worked_graph(spark):
     paths = lin.path_run_ids(lin.full_length_paths(datasets, runs)).collect()
     assert [list(r["runs"]) for r in paths] == [[10, 11]]
     perf = {(r["ds"], r["algo"], r["depth"]): r["accuracy"]
-            for r in lin.path_performance(lin.full_length_paths(datasets, runs)).collect()}
+            for r in lin.path_performance(datasets, runs).collect()}
     assert perf == {(0, "minmax", 2): 0.8, (1, "gaussian_nb", 1): 0.8}
 
 
+def _random_graph(spark, seed):
+    """Two experiments of random runs, with cycles, dead ends, repeated steps and unscored runs."""
+    draw, day = np.random.default_rng(seed), dt.datetime(2024, 1, 1)
+    datasets = _catalog(spark, [(s, k, "t", "label", "p", "complete", day, day, 0, 10, min(k // 2, top), "h")
+                                for s, top in (("s", 2), ("u", 3)) for k in range(9)])
+    rows = [run(s, k, int(draw.integers(9)), int(draw.integers(10)) if draw.random() < 0.8 else None,
+                "complete" if draw.random() < 0.9 else "errored", float(draw.integers(9)) / 10 if draw.random() < 0.7 else None,
+                algo="abc"[draw.integers(3)]) for s in "su" for k in range(22)]
+    return datasets, rows, spark.createDataFrame(rows, RUN_SCHEMA)
+
+
+def test_path_performance_equals_that_of_all_listed_paths(spark):
+    for seed in (1, 2):
+        datasets, _, runs = _random_graph(spark, seed)
+        credited = {}
+        for schema, steps in lin.full_length_paths(datasets, runs).collect():
+            for p, first in enumerate(steps):
+                for q in range(p, len(steps)):
+                    if steps[q].accuracy is not None:
+                        key = (schema, first.input_dataset, first.algorithm, q - p + 1, p)
+                        credited.setdefault(key, set()).add(steps[q].accuracy)
+        want = sorted((*k[:4], round(np.mean(list(v)), 9), round(np.var(list(v), ddof=1) if len(v) > 1 else 0.0, 9))
+                      for k, v in credited.items())
+        got = sorted((r.schema, r.ds, r.algo, r.depth, round(r.accuracy, 9), round(r.accuracy_var, 9))
+                     for r in lin.path_performance(datasets, runs).collect())
+        assert want and got == want
+
+
+def test_table_origins_are_the_first_shortest_chains(spark):
+    datasets, rows, runs = _random_graph(spark, 3)
+    best = {(s, k): ((), (), k) for s in "su" for k in (0, 1)}
+    level = dict(best)
+    while level:
+        found = {}
+        for r in rows:
+            if r[5] == "complete" and r[3] is not None and (r[0], r[2]) in level and (r[0], r[3]) not in best:
+                ids, names, root = level[r[0], r[2]]
+                chain = ((*ids, r[1]), (*names, r[4]), root)
+                found[r[0], r[3]] = min(found.get((r[0], r[3]), chain), chain)
+        best |= found
+        level = found
+    got = {(r.schema, r.id): (r.root, r.steps, r.path, r.components) for r in lin.table_origins(datasets, runs).collect()}
+    assert len(got) == 18
+    for key, value in got.items():
+        ids, names, root = best.get(key, (None, None, None))
+        assert value == ((None,) * 4 if ids is None else (root, len(ids), "->".join(map(str, ids)), "->".join(names)))
+
+
+def test_default_sweep_takes_the_most_useful_classifier_next(spark):
+    accuracy = {"a": {1: 0.9, 2: 0.1, 3: 0.1}, "b": {2: 0.8, 3: 0.8}, "c": {1: 0.5, 2: 0.5, 3: 0.7}, "d": {1: 0.9}}
+    rows = [run("s", 10 * k + t, t, None, acc=x, algo=name) for k, (name, own) in enumerate(accuracy.items())
+            for t, x in own.items()] + [run("s", 99, 1, None, acc=2.0, algo="b")]
+    space = spark.createDataFrame([(name, True) for name in accuracy], "algorithm string, is_classifier boolean")
+    got = ra.default_sweep(spark.createDataFrame(rows, RUN_SCHEMA), space).collect()
+    assert [(r.algorithm, r.tables) for r in got] == [("c", 3), ("a", 3), ("b", 2), ("d", 1)]
+    assert [round(r.mean_best * 3, 9) for r in got] == [1.7, 2.1, 2.5, 2.5]
+    assert ra.default_sweep(spark.createDataFrame([], RUN_SCHEMA), space).count() == 0
+
+
 def test_clean_catalog_drops_stale_marks_noop_and_merges(spark):
     day = dt.datetime(2024, 1, 1)
     later = dt.datetime(2024, 1, 2)

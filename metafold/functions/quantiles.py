@@ -2,24 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metafold.session import materialize
 
-def quantiles(x: str | Column, probs: list[float], exact: bool = True,
-              accuracy: int = 100_000) -> Column:
-    """Array of quantiles of ``x`` at ``probs`` as an aggregate expression.
 
-    ``exact`` uses Spark's ``percentile``, which interpolates linearly between order
-    statistics (the definition the profiles use); it keeps a count per distinct value of
-    the group, so very large continuous groups should pass ``exact=False`` for
-    ``percentile_approx``, whose memory is bounded by ``accuracy``.
+def group_quantiles(values: DataFrame, keys: list[str], x: str, probs: Column) -> DataFrame:
+    """Exact quantiles of ``x`` in each group: the keys and ``quantiles``, in the order of ``probs``.
+
+    ``probs`` is an array of doubles that may depend on the keys. Values between two order statistics are
+    interpolated linearly; NULLs do not count, and groups with nothing else are left out. The
+    distinct values of all groups are sorted by range over the cluster, so that a group of any size is
+    shared by many tasks; a value's rank is the number of rows in earlier ranges and in its own.
     """
-    col = F.col(x) if isinstance(x, str) else x
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    if exact:
-        return F.percentile(col, arr)
-    return F.percentile_approx(col, arr, accuracy).cast("array<double>")
+    counts = values.filter(F.col(x).isNotNull()).groupBy(*keys, F.col(x).alias("_x")).agg(F.count(F.lit(1)).alias("_n"))
+    ranges = materialize(counts.repartitionByRange(*keys, "_x").withColumn("_range", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    sizes = (ranges.groupBy(*keys, "_range").agg(F.sum("_n").alias("_rows"))
+             .withColumn("_all", F.sum("_rows").over(group))
+             .withColumn("_before", F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")))
+    places = F.transform(probs, lambda q, i: F.struct(i.alias("i"), ((F.col("_all") - 1) * q).alias("at")))
+    wanted = sizes.select(*keys, "_range", "_before", F.filter(places, lambda p: (
+        F.ceil(p["at"]) >= F.col("_before")) & (F.floor(p["at"]) < F.col("_before") + F.col("_rows"))).alias("_places"))
+    within = Window.partitionBy(*keys, "_range").orderBy("_x")
+    ranked = (ranges.join(wanted.filter(F.size("_places") > 0), [*keys, "_range"])
+              .withColumn("_end", F.col("_before") + F.sum("_n").over(within))
+              .withColumn("_start", F.col("_end") - F.col("_n")))
+
+    def holds(rank: Column) -> Column:
+        return (rank >= F.col("_start")) & (rank < F.col("_end"))
+
+    def share(at: Column) -> Column:
+        """How much the value counts for a place: all, or by nearness if the place is between two values."""
+        low, high = F.floor(at), F.ceil(at)
+        return (F.when(holds(low) & holds(high), F.lit(1.0)).when(holds(low), high - at).when(holds(high), at - low))
+
+    parts = F.filter(F.transform("_places", lambda p: F.struct(p["i"].alias("i"), (share(p["at"]) * F.col("_x")).alias("v"))),
+                     lambda p: p["v"].isNotNull())
+    return (ranked.select(*keys, F.explode(parts).alias("_p")).groupBy(*keys, F.col("_p.i").alias("_i"))
+            .agg(F.sum("_p.v").alias("_v")).groupBy(*keys)
+            .agg(F.array_sort(F.collect_list(F.struct("_i", "_v"))).alias("_q"))
+            .select(*keys, F.col("_q._v").alias("quantiles")))
+
+
+def column_quantiles(df: DataFrame, columns: dict[str, Column], probs: list[float]) -> dict[str, list[float]]:
+    """Exact quantiles of each named expression over ``df``; those without a value are left out."""
+    if not columns:
+        return {}
+    long = df.select(*[c.cast("double").alias(name) for name, c in columns.items()]).unpivot(
+        [], list(columns), "attr", "x")
+    found = group_quantiles(long, ["attr"], "x", F.array(*[F.lit(float(q)) for q in probs]))
+    return {r["attr"]: r["quantiles"] for r in found.collect()}
 
 
 def cube_root_bins(n: int) -> int:
@@ -29,9 +63,16 @@ def cube_root_bins(n: int) -> int:
     return int(float(n) ** (1.0 / 3.0))
 
 
+def bin_shares(bins: Column) -> Column:
+    """The shares of rows below each cut between ``bins`` equal-frequency bins."""
+    return F.when(bins > 1, F.transform(F.sequence(F.lit(1), (F.greatest(bins, F.lit(2)) - 1).cast("int")),
+                                        lambda j: j / bins)).otherwise(F.array().cast("array<double>"))
+
+
 def bin_index(x: str | Column, cuts: str | Column) -> Column:
     """Number of distinct cut points strictly below the value (NULL stays NULL)."""
     col = F.col(x) if isinstance(x, str) else x
     cut = F.col(cuts) if isinstance(cuts, str) else cuts
+    cut = F.coalesce(cut, F.array().cast("array<double>"))  # without cuts there is one bin
     return F.when(col.isNull(), F.lit(None).cast("int")).otherwise(
         F.size(F.array_distinct(F.filter(cut, lambda c: c < col))).cast("int"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metafold.functions.columns import CATEGORICAL, NUMERIC
-from metafold.functions.quantiles import bin_index, cube_root_bins, quantiles
+from metafold.functions.quantiles import bin_index, bin_shares, group_quantiles
 from metafold.functions.random import standard_normal, uniform
 from metafold.operators.trees import tree_features
 
@@ -179,14 +179,13 @@ def shape_counts(summary: DataFrame) -> DataFrame:
         .alias("nr_cat"))
 
 
-def outlier_attributes(cells: DataFrame, summary: DataFrame, exact: bool = True) -> DataFrame:
+def outlier_attributes(cells: DataFrame, summary: DataFrame) -> DataFrame:
     """Kept numeric features with a value beyond 1.5 IQR outside the quartiles."""
     kept = summary.filter(F.col("kept") & (F.col("kind") == NUMERIC)).select("ds", "attr")
-    per = (cells.join(kept, ["ds", "attr"], "left_semi").filter(F.col("x").isNotNull())
-           .groupBy("ds", "attr")
-           .agg(quantiles("x", [0.25, 0.75], exact).alias("_q"), F.min("x").alias("_lo"),
-                F.max("x").alias("_hi")))
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
+    quartiles = group_quantiles(cells.join(kept, ["ds", "attr"], "left_semi"), ["ds", "attr"], "x",
+                                F.array(*[F.lit(q) for q in (0.0, 0.25, 0.75, 1.0)]))
+    per = quartiles.select("ds", *[F.col("quantiles")[k].alias(c) for k, c in enumerate(("_lo", "_q1", "_q3", "_hi"))])
+    q1, q3 = F.col("_q1"), F.col("_q3")
     iqr = q3 - q1
     out = (F.col("_lo") < q1 - 1.5 * iqr) | (F.col("_hi") > q3 + 1.5 * iqr)
     counted = per.groupBy("ds").agg(F.sum(out.cast("int")).cast("double").alias("nr_outliers"),
@@ -349,37 +348,20 @@ def sparsity_summary(imputed: DataFrame, shape: DataFrame) -> DataFrame:
     return sp.groupBy("ds").agg(*_summary("_sp", "_m", "sparsity"))
 
 
-def categorical_view(imputed: DataFrame, n: DataFrame, exact: bool = True) -> DataFrame:
+def categorical_view(imputed: DataFrame, n: DataFrame) -> DataFrame:
     """Cells of the categorical view: levels, and numeric values as equal-frequency bins.
 
     The number of bins is the integer part of the cube root of the table's rows. Cut
-    points are computed for all tables with the same bin count in one aggregation.
+    points are computed for all tables at once.
     """
     num = imputed.filter(F.col("kind") == NUMERIC).join(n, "ds")
-    bins = sorted({cube_root_bins(r["n"]) for r in n.select("n").distinct().collect()})
-    cut_tables = []
-    for b in bins:
-        probs = [j / b for j in range(1, b)]
-        part = num.filter(F.floor(F.pow(F.col("n").cast("double"), 1.0 / 3.0)) == b)
-        if probs:
-            cut_tables.append(part.groupBy("ds", "attr").agg(
-                quantiles("x", probs, exact).alias("_cuts")))
-        else:
-            cut_tables.append(part.select("ds", "attr").distinct()
-                              .withColumn("_cuts", F.array().cast("array<double>")))
-    value = F.col("s")
-    if cut_tables:
-        cuts = cut_tables[0]
-        for t in cut_tables[1:]:
-            cuts = cuts.unionByName(t)
-        binned = (num.join(cuts, ["ds", "attr"])
-                  .select("ds", "row_id", "attr", bin_index("x", "_cuts").cast("string")
-                          .alias("value"), "label"))
-    else:
-        binned = None
+    cuts = group_quantiles(num, ["ds", "attr", "n"], "x", bin_shares(F.floor(F.pow(F.col("n").cast("double"), 1.0 / 3.0))))
+    binned = (num.join(cuts.drop("n"), ["ds", "attr"], "left")
+              .select("ds", "row_id", "attr", bin_index("x", "quantiles").cast("string").alias("value"),
+                      "label"))
     cat = imputed.filter(F.col("kind") == CATEGORICAL).select(
-        "ds", "row_id", "attr", value.alias("value"), "label")
-    return cat if binned is None else cat.unionByName(binned)
+        "ds", "row_id", "attr", F.col("s").alias("value"), "label")
+    return cat.unionByName(binned)
 
 
 def _entropy(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -425,11 +407,10 @@ class Profile:
     job except finding the distinct row counts that decide the bin counts.
     """
 
-    def __init__(self, cells: DataFrame, seed: int = 42, exact: bool = True,
+    def __init__(self, cells: DataFrame, seed: int = 42,
                  max_features: int = MAX_FEATURES):
         self.cells = cells
         self.seed = seed
-        self.exact = exact
         self.max_features = max_features
         self.rows = table_rows(cells)
         self.n = row_counts(cells)
@@ -449,7 +430,7 @@ class Profile:
         return class_distribution(self.rows)
 
     def outliers(self) -> DataFrame:
-        return outlier_attributes(self.cells, self.summary, self.exact)
+        return outlier_attributes(self.cells, self.summary)
 
     def moments(self) -> DataFrame:
         return moment_summaries(column_moments(self.imputed, self.n), self.shape)
@@ -463,7 +444,7 @@ class Profile:
         return sparsity_summary(self.imputed, self.shape)
 
     def information(self) -> DataFrame:
-        return information_summaries(categorical_view(self.imputed, self.n, self.exact),
+        return information_summaries(categorical_view(self.imputed, self.n),
                                      self.shape)
 
     def tree(self) -> DataFrame:

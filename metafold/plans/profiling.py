@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metafold.functions.columns import (CATEGORICAL, NUMERIC, as_number, feature_kinds,
                                         is_missing, to_cells)
-from metafold.functions.quantiles import bin_index, cube_root_bins, quantiles
+from metafold.functions.quantiles import bin_index, bin_shares, cube_root_bins, group_quantiles
 from metafold.operators import profiling as prof
 from metafold.sources.tables import read_dataset
 
@@ -99,22 +99,17 @@ def _back_to_wide(df: DataFrame, filled: DataFrame, cols: list[str], value: str)
     return j.select("row_id", *out)
 
 
-def discretize_numeric(spark: SparkSession, root: str, exact: bool = True) -> DataFrame:
+def discretize_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Equal-frequency bin of every numeric cell (integer part of n^(1/3) bins)."""
     df = load_labelled(spark, root)
     kinds = feature_kinds(df, LABEL)
     nums = [c for c, k in kinds.items() if k == NUMERIC]
-    n = df.count()
-    b = cube_root_bins(n)
-    probs = [j / b for j in range(1, b)]
+    bins = cube_root_bins(df.count())
     long = df.select("row_id", *[as_number(c).alias(c) for c in nums]).unpivot(
         "row_id", nums, "attr", "x")
-    if probs:
-        cuts = long.groupBy("attr").agg(quantiles("x", probs, exact).alias("_cuts"))
-    else:
-        cuts = long.select("attr").distinct().withColumn("_cuts", F.array().cast("array<double>"))
-    return (long.join(cuts, "attr")
-            .select("row_id", "attr", bin_index("x", "_cuts").alias("bin")))
+    cuts = group_quantiles(long, ["attr"], "x", bin_shares(F.lit(bins)))
+    return (long.join(F.broadcast(cuts), "attr", "left")
+            .select("row_id", "attr", bin_index("x", "quantiles").alias("bin")))
 
 
 def dummy_encode(spark: SparkSession, root: str) -> DataFrame:

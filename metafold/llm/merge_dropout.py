@@ -3,18 +3,19 @@
 A byte-pair tokenizer joins the best-scored neighbours of a text again and again. Here each join that
 comes up on the agenda is skipped with a small probability, so that a model sees a word in varied
 pieces. A keyed hash of the document and the place in its text decides, anew for each occurrence of a
-word; only what follows from a choice of skipped joins is remembered. The same seed gives the same pieces on any cluster, and whatever
-was skipped, the pieces always spell the text.
+word. Words of equal length are joined side by side, one join of each at a time. The same seed gives
+the same pieces on any cluster, and whatever was skipped, the pieces always spell the text.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 import os
 import re
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +26,19 @@ from metafold.llm.text_hashing import mix
 
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
-_MOST_SEGMENTS = 250_000
+#: Letters encoded at once.
+_BLOCK = 1 << 20
 _MASK = (1 << 64) - 1
-_NEVER = float("inf")
 _LONG_SEGMENT = 48
-_ALWAYS = 1 << 62
+
+# An entry of the agenda is the rank of a pair, then the place of its left symbol in six bits.
+_PLACE_BITS, _LATER, _NEVER = 6, 1 << 29, 1 << 30
+_PAIR = 1 << 21
 
 #: Blanks become U+2581. Where a text has that letter itself, this half of a pair, which no text
 #: can hold, stands for it, and it is spelled in bytes.
 _OWN_MARK = "\udfff"
+_CLOSING = ".,;:!?"
 
 
 def tokenizer_model(folder: str | None = None) -> bytes:
@@ -50,53 +55,53 @@ class PieceTable:
         n = sp.vocab_size()
         pieces = sp.id_to_piece(list(range(n)))
         special = [sp.is_control(k) or sp.is_unknown(k) for k in range(n)]
-        self.bytes = {int(p[3:5], 16): k for k, p in enumerate(pieces) if sp.is_byte(k)}
+        self.bytes = np.zeros(256, np.int32)
         self.spelling = [b"" if special[k] else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
-        for value, k in self.bytes.items():
-            self.spelling[k] = bytes([value])
+        for k in filter(sp.is_byte, range(n)):
+            value = int(pieces[k][3:5], 16)
+            self.bytes[value], self.spelling[k] = k, bytes([value])
         # Only merged pieces have a rank; lower ones are joined first.
         plain = [k for k in range(n) if not special[k] and not sp.is_byte(k)]
         self.ids = {pieces[k]: k for k in plain}
-        self.ranks = {pieces[k]: -sp.get_score(k) for k in plain if len(pieces[k]) > 1}
-        # Where no piece joins a letter to closing punctuation, both can be encoded apart.
-        self.apart = not any(a.isalpha() and b in ".,;:!?" for p in self.ids for a, b in zip(p, p[1:]))
-
-    def encode(self, segment: str, skipped: tuple[int, ...] = ()) -> tuple[bytes, int]:
-        """Ids of one segment, and how many joins came up. The agenda has a rank for each pair of
-        neighbours; best first, leftmost first. ``skipped`` has the numbers of the joins to skip, in
-        order. A skipped pair comes up again only if a neighbour changes.
-        """
-        symbols, get, count = list(segment), self.ranks.get, 0
-        skips = iter(skipped)
-        skip = next(skips, -1)
-        agenda = [get(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
-        while agenda and (rank := min(agenda)) != _NEVER:
-            k = agenda.index(rank)
-            count += 1
-            if count - 1 == skip:
-                agenda[k], skip = _NEVER, next(skips, -1)
-                continue
-            symbols[k] += symbols.pop(k + 1)
-            del agenda[k]
-            if k < len(agenda):
-                agenda[k] = get(symbols[k] + symbols[k + 1], _NEVER)
-            if k:
-                agenda[k - 1] = get(symbols[k - 1] + symbols[k], _NEVER)
-        return self.ids_of(symbols), count
-
-    def encode_long(self, segment: str, dropout: float, key: int) -> bytes:
-        """Ids of a long segment, whose joins are drawn one by one."""
-        return self.ids_of(self._join_long(segment, dropout, key))
-
-    def ids_of(self, symbols: list[str]) -> bytes:
-        found: list[int] = []
-        for s in symbols:
-            k = self.ids.get(s)
-            found += [k] if k is not None else [self.bytes[b] for b in s.replace(_OWN_MARK, "▁").encode()]
-        return np.array(found, "<i4").tobytes()
-
-    def _join_long(self, segment: str, dropout: float, key: int) -> list[str]:
-        """The same joins with a heap as agenda, for texts without blanks."""
+        merged = sorted((k for k in plain if len(pieces[k]) > 1), key=lambda k: -sp.get_score(k))
+        self.ranks = {pieces[k]: rank for rank, k in enumerate(merged)}
+        self.merged = np.array(merged, np.int32)
+        # A symbol is a piece's id, or the size of the vocabulary plus a letter that is no piece.
+        self.size = n
+        self.letters = np.arange(n, n + 0x110000, dtype=np.int32)
+        for piece, k in self.ids.items():
+            if len(piece) == 1:
+                self.letters[ord(piece)] = k
+        pairs = [(a, b, rank) for piece, rank in self.ranks.items() for cut in range(1, len(piece))
+                 if (a := self.symbol(piece[:cut])) is not None and (b := self.symbol(piece[cut:])) is not None]
+        left, right, rank = np.array(pairs, np.int64).reshape(-1, 3).T
+        self.pairs = pd.Index(left * _PAIR + right)
+        self.pair_ranks = np.append(rank << _PLACE_BITS, _NEVER).astype(np.int32)  # the last one is for other pairs
+        # Where no piece joins a letter to closing punctuation, the word is joined first.
+        self.apart = not any(a.isalpha() and b in _CLOSING for p in self.ids for a, b in zip(p, p[1:]))
+
+    def symbol(self, text: str) -> int | None:
+        return self.ids.get(text, self.size + ord(text) if len(text) == 1 else None)
+
+    def agenda(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs of symbols, shifted to make room for a place."""
+        return self.pair_ranks[self.pairs.get_indexer(left.astype(np.int64) * _PAIR + right)]
+
+    def ids_of(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of symbols, and how many each has: letters that are no piece are spelled in bytes."""
+        counts = np.ones(len(symbols), np.int64)
+        odd = np.flatnonzero(symbols >= self.size)
+        if not len(odd):
+            return symbols, counts
+        letters = symbols[odd] - self.size
+        counts[odd] += (letters > 0x7F).astype(np.int64) + (letters > 0x7FF) + (letters > 0xFFFF)
+        text = letters.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").replace(_OWN_MARK, "▁")
+        ids = np.repeat(symbols, counts)
+        ids[ids >= self.size] = self.bytes[np.frombuffer(text.encode(), np.uint8)]
+        return ids, counts
+
+    def join_long(self, segment: str, dropout: float, key: int) -> list[int]:
+        """Symbols of a long segment, with a heap as agenda; its joins are drawn one by one."""
         symbols: list[str | None] = list(segment)
         n, limit, agenda = len(symbols), int(dropout * (1 << 31)), []
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -124,89 +129,105 @@ class PieceTable:
                 propose(left, after[left])
             if before[left] >= 0:
                 propose(before[left], left)
-        return [s for s in symbols if s is not None]
-
-
-class _Way:
-    """One way to encode a segment, after some skipped joins: its ids if no further join is skipped."""
-
-    __slots__ = ("ids", "joins", "source", "next")
-
-    def __init__(self, ids: bytes, joins: int, source: tuple):
-        self.ids, self.joins = ids, joins  # joins that come up after the last skipped one
-        self.source = source               # (segment, skipped joins, joins so far) or two ways side by side
-        self.next: dict[int, _Way] | None = None
-
-
-class _Segments(dict):
-    """Ways to encode segments, found when they are first needed."""
-
-    def __init__(self, table: PieceTable, dropout: float):
-        super().__init__()
-        self.table, self.dropout, self.ways = table, dropout, 0
-        self.log_kept = math.log1p(-dropout) if dropout < 1 else -math.inf
-
-    def __missing__(self, segment: str) -> _Way:
-        core = segment.rstrip(".,;:!?") if self.table.apart else segment
-        if len(segment) > _LONG_SEGMENT:
-            way = _Way(b"", _ALWAYS, (segment,))  # drawn anew each time
-        elif core and len(core) < len(segment) and core[-1].isalpha():
-            way = self._beside(self[core], self[segment[len(core):]])
-        else:
-            way = _Way(*self.table.encode(segment), (segment, (), 0))
-        self.ways += 1
-        self[segment] = way
-        return way
-
-    @staticmethod
-    def _beside(left: _Way, right: _Way) -> _Way:
-        return _Way(left.ids + right.ids, left.joins + right.joins, (left, right))
-
-    def _skip(self, way: _Way, joined: int) -> _Way:
-        """The way that skips a join after ``joined`` further ones."""
-        if way.next is None:
-            way.next = {}
-        found = way.next.get(joined)
-        if found is None:
-            if len(way.source) == 2:
-                left, right = way.source
-                if joined < left.joins:
-                    found = self._beside(self._skip(left, joined), right)
-                else:
-                    found = self._beside(_Way(left.ids, 0, ()), self._skip(right, joined - left.joins))
-            else:
-                segment, skipped, before = way.source
-                skipped, before = (*skipped, before + joined), before + joined + 1
-                ids, joins = self.table.encode(segment, skipped)
-                found = _Way(ids, joins - before, (segment, skipped, before))
-            way.next[joined] = found
-            self.ways += 1
-        return found
-
-    def _vary(self, way: _Way, joined: int, key: int) -> bytes:
-        if way.joins == _ALWAYS:
-            return self.table.encode_long(way.source[0], self.dropout, key)
-        while joined < way.joins:
-            way = self._skip(way, joined)
-            key = (key * 6364136223846793005 + 1442695040888963407) & _MASK
-            joined = int(math.log(((key >> 11) + 0.5) / (1 << 53)) / self.log_kept)
-        return way.ids
-
-    def encode(self, text: str, key: int) -> bytes:
-        """Ids of a text; the key and the place of each segment decide on its joins."""
-        if self.ways > _MOST_SEGMENTS:
-            self.clear()
-            self.ways = 0
-        segments = split_segments(text)
-        ways = map(self.__getitem__, segments)
-        places = np.arange(1, len(segments) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        keys = mix(mix(places) + np.uint64(key & _MASK))
+        return [self.symbol(s) for s in symbols if s is not None]
+
+
+class _Encoder:
+    """Encodes many texts at once."""
+
+    def __init__(self, model: bytes, dropout: float):
+        self.table, self.dropout = PieceTable(model), dropout
+        with np.errstate(divide="ignore"):
+            self.log_kept = np.log1p(-dropout)
+
+    def _joins_before_skip(self, keys: np.ndarray) -> np.ndarray:
+        """How many joins are made before the next skipped one."""
         if not self.dropout:
-            joined = [_ALWAYS - 1] * len(segments)
-        else:
-            # How many joins are made before the first skipped one.
-            joined = (np.log(((keys >> np.uint64(11)) + 0.5) / (1 << 53)) / self.log_kept).astype(np.int64).tolist()
-        return b"".join([w.ids if j >= w.joins else self._vary(w, j, k) for w, j, k in zip(ways, joined, keys.tolist())])
+            return np.full(len(keys), _MASK >> 1, np.int64)
+        return (np.log(((keys >> np.uint64(11)) + 0.5) / (1 << 53)) / self.log_kept).astype(np.int64)
+
+    def _join(self, letters: np.ndarray, later: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Join the symbols of segments of one length, a column each; -1 stands where one was joined to its left.
+
+        Best pairs come first, leftmost first, those marked ``later`` last. A skipped pair comes up
+        again only if a neighbour changes.
+        """
+        size, width = letters.shape
+        edge = np.full((1, width), -1, np.int32)
+        symbols = np.concatenate([edge, letters, edge]).ravel()
+        place = np.repeat(np.arange(size + 2, dtype=np.int32), width)
+        place[width:-width] += np.where(later, _LATER, 0).astype(np.int32).ravel()
+        after, before = np.arange(len(symbols)) + width, np.arange(len(symbols)) - width
+        agenda = np.full(len(symbols), _NEVER, np.int32)
+
+        def propose(left, right):
+            ranks = self.table.agenda(symbols[left], symbols[right])
+            agenda[left] = np.where(ranks < _NEVER, ranks + place[left], _NEVER)
+
+        inner = np.arange(width, size * width)
+        propose(inner, inner + width)
+        joins = self._joins_before_skip(keys)
+        while True:
+            best = agenda.reshape(-1, width).min(axis=0)
+            column = np.flatnonzero(best < _NEVER)
+            if not len(column):
+                return symbols[width:-width].reshape(size, width)
+            best = best[column] & (_LATER - 1)
+            left = (best & ((1 << _PLACE_BITS) - 1)) * width + column
+            made = joins[column] > 0
+            joins[column] -= 1
+            if not made.all():
+                skipped = column[~made]
+                agenda[left[~made]] = _NEVER
+                keys[skipped] = keys[skipped] * np.uint64(6364136223846793005) + np.uint64(1442695040888963407)
+                joins[skipped] = self._joins_before_skip(keys[skipped])
+                left, best = left[made], best[made]
+            right = after[left]
+            symbols[left], symbols[right], agenda[right] = self.table.merged[best >> _PLACE_BITS], -1, _NEVER
+            after[left] = after[right]
+            before[after[left]] = left
+            propose(left, after[left])
+            propose(before[left], left)
+
+    def _closing(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Marks the punctuation that closes a word."""
+        marks = np.isin(letters, list(map(ord, _CLOSING)))
+        if not self.table.apart or not marks.any():
+            return np.zeros(len(letters), bool)
+        # The last letter that is no such mark, in the segment of each letter.
+        last = np.maximum.accumulate(np.where(marks, -1, np.arange(len(letters))))[ends - 1]
+        word = last >= starts
+        found, which = np.unique(letters[last], return_inverse=True)
+        word &= np.array([chr(c).isalpha() for c in found])[which]
+        return np.arange(len(letters)) > np.repeat(np.where(word, last, len(letters)), ends - starts)
+
+    def encode(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts and how many each has; a text's key and the place of each segment decide on its joins."""
+        found = [split_segments(t) if t else [] for t in texts]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        segments = list(chain.from_iterable(found))
+        places = np.arange(1, len(segments) + 1) - np.repeat(np.cumsum(counts) - counts, counts)
+        keys = mix(mix(places.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) + np.repeat(keys, counts))
+        sizes = np.fromiter(map(len, segments), np.int64, len(segments))
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        letters = np.frombuffer("".join(segments).encode("utf-32-le", "surrogatepass"), "<u4")
+        symbols, filled = self.table.letters[letters], np.flatnonzero(sizes)
+        later = self._closing(letters, starts[filled], ends[filled])
+        for size in np.flatnonzero(np.bincount(np.minimum(sizes, _LONG_SEGMENT + 1))):
+            if 1 < size <= _LONG_SEGMENT:
+                chosen = np.flatnonzero(sizes == size)
+                at = starts[chosen] + np.arange(size)[:, None]
+                symbols[at] = self._join(symbols[at], later[at], keys[chosen])
+        for k in np.flatnonzero(sizes > _LONG_SEGMENT):
+            joined = self.table.join_long(segments[k], self.dropout, int(keys[k]))
+            symbols[starts[k]:ends[k]] = -1
+            symbols[starts[k]:starts[k] + len(joined)] = joined
+        kept = np.flatnonzero(symbols >= 0)
+        ids, lengths = self.table.ids_of(symbols[kept])
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        text_ends = np.concatenate([[0], ends])[np.cumsum(counts)]
+        return ids, np.diff(total[np.searchsorted(kept, text_ends)], prepend=0)
 
 
 # A segment is a run of blanks with what follows it; line breaks stand alone.
@@ -221,18 +242,29 @@ def split_segments(text: str) -> list[str]:
     return text.replace("\n", " \n ").replace("▁", " ▁").split(" ")[1:]
 
 
+def _blocks(texts: list[str | None]):
+    """Ends of blocks of whole texts."""
+    letters = 0
+    for k, text in enumerate(texts, 1):
+        letters += len(text or "")
+        if letters >= _BLOCK or k == len(texts):
+            yield k
+            letters = 0
+
+
 def _encode(model: bytes, dropout: float):
     def run(batches):
-        table = PieceTable(model)
-        segments = _Segments(table, dropout)
+        encoder = _Encoder(model, dropout)
         for batch in batches:
-            found = [t if t is None else segments.encode(t, key) if t else b""
-                     for t, key in zip(batch.column("text").to_pylist(), batch.column("key").to_pylist())]
-            sizes = np.array([len(x or b"") // 4 for x in found], np.int64)
-            values = pa.array(np.frombuffer(b"".join(x or b"" for x in found), "<i4"))
-            offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32),
-                               mask=np.array([x is None for x in found] + [False]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(offsets, values)],
+            texts, first, found = batch.column("text").to_pylist(), 0, []
+            keys = batch.column("key").to_numpy().view(np.uint64)
+            for end in _blocks(texts):
+                found.append(encoder.encode(texts[first:end], keys[first:end]))
+                first = end
+            sizes = np.concatenate([[0], *[n for _, n in found]])
+            values = np.concatenate([np.zeros(0, np.int32), *[ids for ids, _ in found]])
+            offsets = pa.array(np.cumsum(sizes).astype(np.int32), mask=np.array([t is None for t in texts] + [False]))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(offsets, pa.array(values))],
                                              names=["doc_id", "ids"])
 
     return run

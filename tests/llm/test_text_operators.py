@@ -2,14 +2,16 @@
 
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from metafold.llm import jaccard_join
+from metafold.llm import jaccard_join, merge_dropout
 from metafold.llm.jaccard_join import link_documents
 from metafold.llm.languages import identify_languages, learn_languages
 from metafold.llm.merge_dropout import decode_ids, encode_texts, tokenizer_model
@@ -50,6 +52,18 @@ def test_merges_are_drawn_for_each_occurrence(spark):
     assert len(set(three)) > 4
 
 
+def test_words_that_never_repeat_are_encoded_quickly():
+    draw, n = random.Random(5), 150_000
+    # Made-up words, nearly all of them different.
+    text = " ".join("".join(draw.choices("aeinorst", k=12)) for _ in range(n))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text], "key": [7]})
+    model = tokenizer_model()
+    start = time.process_time()
+    [encoded] = merge_dropout._encode(model, 0.1)([batch])
+    assert time.process_time() - start < 5
+    assert len(encoded.column("ids")[0]) > n
+
+
 def test_packing_places_every_token_once(odd):
     window = 64
     tokenizer = Tokenizer.from_str(tokenizer_json())

@@ -15,7 +15,7 @@ from metafold.operators import catalog as cat
 from metafold.operators import lineage as lin
 from metafold.schema import EXPORT_FEATURES, META_FEATURES, SIMILARITY_FEATURES
 from metafold.session import materialize, new_output_path
-from metafold.sources.tables import read_table, write_export
+from metafold.sources.tables import read_table, write_by_experiment, write_export
 
 
 def _tables(spark: SparkSession, root: str):
@@ -26,7 +26,7 @@ def settle_runs(spark: SparkSession, root: str) -> DataFrame:
     """Fold the run log into one current row per run and store it."""
     settled = cat.settle_runs(read_table(spark, root, "runs"))
     path = new_output_path(spark, "settled_runs")
-    settled.write.partitionBy("schema").parquet(path)
+    write_by_experiment(settled, path)
     return spark.read.schema(settled.schema).parquet(path).select(*read_table(spark, root, "runs").columns)
 
 

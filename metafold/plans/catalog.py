@@ -35,8 +35,8 @@ def clean_catalog_tables(spark: SparkSession, root: str, strict: bool = False) -
     d, r = lin.clean_catalog(datasets, runs, strict=strict)
     d_path = new_output_path(spark, "clean_datasets")
     r_path = new_output_path(spark, "clean_runs")
-    d.write.partitionBy("schema").parquet(d_path)
-    r.write.partitionBy("schema").parquet(r_path)
+    write_by_experiment(d, d_path)
+    write_by_experiment(r, r_path)
     return spark.read.schema(r.schema).parquet(r_path).select(*lin.CLEANED_RUN_COLUMNS)
 
 

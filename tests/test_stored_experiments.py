@@ -5,7 +5,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from metafold.sources.tables import write_by_experiment
+from metafold.sources.tables import write_by_experiment, write_export
 
 
 @pytest.fixture
@@ -14,7 +14,7 @@ def scattered(spark):
     return spark.range(0, 400, 1, 8).select((F.col("id") % 5).cast("string").alias("schema"), "id")
 
 
-@pytest.mark.parametrize("write", [write_by_experiment])
+@pytest.mark.parametrize("write", [write_by_experiment, write_export])
 def test_an_experiment_is_not_stored_in_pieces_from_every_task(spark, scattered, tmp_path, write):
     path = str(tmp_path / "stored")
     write(scattered, path)

@@ -77,7 +77,7 @@ def merge_duplicate_datasets(spark: SparkSession, root: str) -> DataFrame:
     """Merge duplicate tables; the remaining catalog is stored, the runs returned."""
     datasets, runs = _tables(spark, root)
     d, r = lin.merge_duplicates(datasets, cat.settle_runs(runs))
-    d.write.partitionBy("schema").parquet(new_output_path(spark, "merged_datasets"))
+    write_by_experiment(d, new_output_path(spark, "merged_datasets"))
     return r.select("schema", "id", "input_dataset", "output_dataset", "status")
 
 

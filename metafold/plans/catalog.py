@@ -160,7 +160,7 @@ def update_dataset_progress(spark: SparkSession, root: str, max_depth: int = 4)
     progress = cat.dataset_progress(datasets, runs, max_depth)
     path = new_output_path(spark, "progress_datasets")
     updated = cat.apply_progress(datasets, progress)
-    updated.write.partitionBy("schema").parquet(path)
+    write_by_experiment(updated, path)
     return (spark.read.schema(updated.schema).parquet(path)
             .select("schema", "id", "processed", "status", "start_time", "end_time"))
 

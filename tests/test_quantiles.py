@@ -3,7 +3,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from metafold.functions.quantiles import bin_shares, column_quantiles, group_quantiles
+from metafold.functions.quantiles import (bin_shares, column_quantiles, distinct_cuts, group_quantiles,
+                                          with_bins)
 
 
 def test_group_quantiles_equal_those_of_sorted_values(spark):
@@ -25,3 +26,12 @@ def test_shares_may_differ_between_groups(spark):
     table = spark.range(100).select((F.col("id") % 3 + 1).alias("bins"), F.col("id").cast("double").alias("x"))
     got = {r.bins: len(r.quantiles) for r in group_quantiles(table, ["bins"], "x", bin_shares(F.col("bins"))).collect()}
     assert got == {2: 1, 3: 2}
+
+
+def test_bins_count_the_distinct_cuts_below_a_value(spark):
+    cuts = [3.0, 1.0, 1.0, 2.0, 5.0]
+    values = [0.5, 1.0, 1.5, 2.0, 4.0, 5.0, 9.0, None]
+    table = spark.createDataFrame([(i, x, cuts) for i, x in enumerate(values)] + [(8, 1.0, None)],
+                                  "i int, x double, cuts array<double>").withColumn("cuts", distinct_cuts("cuts"))
+    for most in (4, 100_000):
+        assert [r.bin for r in with_bins(table, "x", "cuts", "bin", most).orderBy("i").collect()] == [0, 0, 1, 1, 3, 3, 4, None, 0]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from metafold.operators.profiling import categorical_view, row_counts
 from metafold.operators.trees import grow_trees
 
 CELLS = "ds string, row_id long, attr string, kind string, x double, s string, label string"
@@ -12,6 +13,19 @@ def _one_feature(spark):
     return spark.createDataFrame(rows, CELLS).repartition(6)
 
 
+def test_cells_of_a_feature_are_binned_in_many_tasks(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cells = _one_feature(spark)
+        view = categorical_view(cells, row_counts(cells))
+        assert view.count() == 900
+        assert view.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+        assert view.select("value").distinct().count() == 9
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_large_nodes_are_split_as_finely_as_small_ones(spark):
     """One value of 900 has a label of its own; it takes two splits to single it out."""
     cells = _one_feature(spark).withColumn("label", (F.col("x") == 450).cast("string"))
